@@ -19,22 +19,34 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def global_dense_rank(df: DataFrame, order_cols: list, rank_col: str = "rank") -> DataFrame:
-    """Dense rank over the whole frame without funnelling it through one task.
-
-    The distinct sort keys are range-partitioned and sorted across the cluster,
-    numbered with ``zipWithIndex`` (per-partition counts, then offsets), and
-    joined back null-safely on the key. An unpartitioned window would move
-    every row into a single task instead.
+def global_dense_rank(df: DataFrame, names: list[str], rank_col: str = "rank") -> DataFrame:
+    """Dense rank over the whole frame (ascending, nulls last) without a single-task window.
+
+    The distinct sort keys are range-partitioned and sorted across the
+    cluster; ``monotonically_increasing_id`` then numbers them within each
+    partition, the per-partition counts (one row per partition, a proven-small
+    table) give each partition its offset, and the rank is joined back
+    null-safely on the key. The numbered keys are checkpointed so the
+    numbering is computed once and survives executor loss.
     """
-    names = [c if isinstance(c, str) else c._jc.toString() for c in order_cols]
     keys = df.select(*names).distinct()
-    sorted_keys = keys.orderBy(*order_cols)
-    indexed = sorted_keys.rdd.zipWithIndex().map(lambda kv: (*kv[0], kv[1] + 1))
-    ranked = indexed.toDF(names + [rank_col])
-    cond = [df[n].eqNullSafe(ranked[n]) for n in names]
-    out = df.join(ranked, cond, "inner")
-    return out.select(*[df[c] for c in df.columns], ranked[rank_col].cast("int").alias(rank_col))
+    order = [F.col(n).asc_nulls_last() for n in names]
+    mask = (1 << 33) - 1
+    indexed = (keys.orderBy(*order)
+               .withColumn("_id", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    parts = indexed.groupBy(F.shiftright("_id", 33).alias("_pid")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ranked = (indexed.withColumn("_pid", F.shiftright("_id", 33))
+              .join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
+              .select(*names, (F.col("_off") + F.col("_id").bitwiseAND(F.lit(mask)) + 1)
+                      .cast("int").alias(rank_col)))
+    r = ranked.alias("_r")
+    cond = [df[n].eqNullSafe(F.col(f"_r.{n}")) for n in names]
+    out = df.join(r, cond, "inner")
+    return out.select(*[df[c] for c in df.columns], F.col(f"_r.{rank_col}").alias(rank_col))
 
 
 def small_window_rank(df: DataFrame, order_cols: list, rank_col: str = "rank") -> DataFrame:

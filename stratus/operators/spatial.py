@@ -132,6 +132,10 @@ def nearest_k(joined: DataFrame, k: int = K_NEAREST, exact_km: float = EXACT_KM)
     """
     group = ["request_id", "parameter", "forecast_timestamp"]
     w = Window.partitionBy(*group).orderBy(F.round("distance_km", 9), "lat", "lon")
+    # Partition once by (request, hour): the ranking window, the IDW aggregate
+    # and the hazard rating (which reads all parameters of an hour) then reuse
+    # this layout without further shuffles.
+    joined = joined.repartition("request_id", "forecast_timestamp")
     top = joined.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     first = F.min(F.when(F.col("rank") == 1, F.col("distance_km"))).over(Window.partitionBy(*group))
     return top.withColumn("is_exact", first < exact_km).withColumn("rank", F.col("rank").cast("int"))
