@@ -66,7 +66,8 @@ def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataF
     A max over a struct is merged map-side (partial aggregation), so repeated
     and overlapping documents shrink before the shuffle.
     """
-    best = F.max(F.struct("requested_at", "payload_id", *values)).alias("_best")
+    order = ["requested_at", "payload_id"]
+    best = F.max(F.struct(*order, *[v for v in values if v not in order])).alias("_best")
     out = rows.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values])
 
