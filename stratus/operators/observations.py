@@ -111,7 +111,8 @@ def site_daily_rain(obs: DataFrame, sites: DataFrame) -> DataFrame:
              .groupBy("site_id", utc_date("ts").alias("obs_date"))
              .agg(F.sum(v).alias("rain_mm"), F.count(v).alias("valid_hours")))
     names = sites.select("site_id", F.trim(F.col("name")).alias("name"))
-    w = Window.partitionBy("obs_date").orderBy(F.desc("rain_mm"))
+    # Sums are ranked at 1e-9 mm so that summation order cannot split a tie.
+    w = Window.partitionBy("obs_date").orderBy(F.round("rain_mm", 9).desc())
     return (daily.join(names, "site_id", "left")
             .withColumn("day_rank", F.dense_rank().over(w).cast("int"))
             .select("site_id", "name", "obs_date", "rain_mm", "valid_hours", "day_rank"))

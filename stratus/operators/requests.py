@@ -75,10 +75,14 @@ def search_locations(sites: DataFrame, queries: DataFrame, limit: int = 5,
     s = sites.select("site_id", "name", "lat", "lon", "site_type").withColumn(
         "n_lower", F.lower("name"))
     n = F.length("n_lower")
+
+    def cut(k: int):
+        return lambda i: F.substring(F.col("n_lower"), i, F.lit(k))
+
     grams = F.array_distinct(F.flatten(F.array(
         F.array(F.lit("")),
-        *[F.transform(F.sequence(F.lit(1), F.greatest(n - F.lit(k - 1), F.lit(1))),
-                      lambda i, k=k: F.substring(F.col("n_lower"), i, k)) for k in (1, 2, 3)]
+        *[F.transform(F.sequence(F.lit(1), F.greatest(n - F.lit(k - 1), F.lit(1))), cut(k))
+          for k in (1, 2, 3)]
     )))
     site_grams = s.withColumn("gram", F.explode(grams)).filter(F.length("gram") <= n)
     matches = (q.join(site_grams, "gram")
