@@ -124,6 +124,71 @@ def radius_join(requests: DataFrame, candidates: DataFrame,
                     "standard_error", "distance_km"))
 
 
+def _request_hours(requests: DataFrame, t0, t1) -> F.Column:
+    lo = truncate_hour(F.greatest(F.col("start_ts"), t0))
+    hi = truncate_hour(F.least(F.col("end_ts"), t1))
+    return F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).otherwise(
+        F.array().cast("array<timestamp>"))
+
+
+def nearest_candidates(requests: DataFrame, candidates: DataFrame, radius_km: float = RADIUS_KM,
+                       k: int = K_NEAREST, exact_km: float = EXACT_KM) -> DataFrame:
+    """The k nearest valid candidates per (request, parameter, hour), exactly, in two phases.
+
+    Phase 1 joins each request only with its k nearest stations. A station
+    is *complete* in a (parameter, hour) cell when it holds every timestamp
+    that any station holds there. For a (request, hour) whose k near stations
+    are complete in every parameter present in that hour, those stations are
+    the answer. Every other (request, hour) of a request with more than k
+    stations in range is recomputed in phase 2 against all of them. Work
+    therefore grows with k rather than with the number of stations in range,
+    except where values are missing.
+
+    Output: the rows of :func:`nearest_k`.
+    """
+    stations = candidates.select("lat", "lon").distinct()
+    pairs = request_stations(requests, stations, radius_km)
+    by_request = Window.partitionBy("request_id")
+    pairs = (pairs.withColumn("station_rank", F.row_number().over(
+        by_request.orderBy(F.round("distance_km", 9), "lat", "lon")))
+        .withColumn("n_in", F.count(F.lit(1)).over(by_request)))
+    span = candidates.agg(F.min("forecast_timestamp").alias("t0"),
+                          F.max("forecast_timestamp").alias("t1"))
+    t0, t1 = span.select("t0").scalar(), span.select("t1").scalar()
+    win = requests.select("request_id", "start_ts", "end_ts")
+    cand = candidates.withColumn("hour", truncate_hour("forecast_timestamp"))
+    in_range = F.col("forecast_timestamp").between(F.col("start_ts"), F.col("end_ts"))
+    cols = ["request_id", "lat", "lon", "parameter", "forecast_timestamp", "forecast_value",
+            "prediction_interval_lower", "prediction_interval_upper", "standard_error",
+            "distance_km"]
+
+    near = (pairs.filter(F.col("station_rank") <= k).join(win, "request_id")
+            .withColumn("hour", F.explode(_request_hours(win, t0, t1))))
+    phase1 = near.join(cand, ["lat", "lon", "hour"]).filter(in_range)
+
+    per_station = cand.groupBy("lat", "lon", "parameter", "hour").agg(
+        F.count(F.lit(1)).alias("n_station"))
+    per_cell = cand.groupBy("parameter", "hour").agg(
+        F.count_distinct("forecast_timestamp").alias("n_cell"))
+    complete = (per_station.join(per_cell, ["parameter", "hour"])
+                .filter(F.col("n_station") == F.col("n_cell"))
+                .groupBy("lat", "lon", "hour").agg(F.count(F.lit(1)).alias("n_complete")))
+    needed = per_cell.groupBy("hour").agg(F.count(F.lit(1)).alias("n_params"))
+    suspect = (near.filter(F.col("n_in") > k)
+               .join(complete, ["lat", "lon", "hour"], "left")
+               .groupBy("request_id", "hour")
+               .agg(F.sum(F.coalesce("n_complete", F.lit(0))).alias("n_complete"))
+               .join(needed, "hour", "left")
+               .filter(F.col("n_complete") < F.lit(k) * F.coalesce("n_params", F.lit(0)))
+               .select("request_id", "hour"))
+    phase2 = (suspect.join(pairs.select("request_id", "lat", "lon", "distance_km"), "request_id")
+              .join(cand, ["lat", "lon", "hour"])
+              .join(win, "request_id").filter(in_range))
+    final = (phase1.join(suspect, ["request_id", "hour"], "left_anti").select(*cols)
+             .unionByName(phase2.select(*cols)))
+    return nearest_k(final, k, exact_km)
+
+
 def nearest_k(joined: DataFrame, k: int = K_NEAREST, exact_km: float = EXACT_KM) -> DataFrame:
     """The k nearest candidates per (request, parameter, hour), ties by lat, lon.
 

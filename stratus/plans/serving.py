@@ -24,7 +24,7 @@ def serving_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
 
 def interpolated_hours(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     requests, candidates = serving_inputs(spark, base_dir)
-    nearest = sp.nearest_k(sp.radius_join(requests, candidates))
+    nearest = sp.nearest_candidates(requests, candidates)
     return requests, sp.interpolate(nearest)
 
 
@@ -48,7 +48,7 @@ def radius_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nearest_k(spark: SparkSession, base_dir: str) -> DataFrame:
     requests, candidates = serving_inputs(spark, base_dir)
-    return sp.nearest_k(sp.radius_join(requests, candidates)).select(
+    return sp.nearest_candidates(requests, candidates).select(
         "request_id", "parameter", "forecast_timestamp", "rank", "lat", "lon",
         "forecast_value", "distance_km", "is_exact")
 

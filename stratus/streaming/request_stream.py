@@ -35,7 +35,7 @@ def assess_batch(requests: DataFrame, candidates: DataFrame, rules: DataFrame,
     checked = rq.validate_requests(requests)
     rejected = checked.filter(~F.col("valid")).select("request_id", "reasons")
     valid = rk.classify_activity(checked.filter("valid").select(*FIELDS), keywords)
-    interp = sp.interpolate(sp.nearest_k(sp.radius_join(valid, candidates)))
+    interp = sp.interpolate(sp.nearest_candidates(valid, candidates))
     verdicts = rk.assess(rk.hourly_hazards(interp, valid, rules), valid)
     return verdicts, rejected
 
