@@ -30,6 +30,18 @@ def current_observations(obs: DataFrame) -> DataFrame:
                       F.col("r.fetched_at").alias("fetched_at"))
 
 
+def combine_locations(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of per-location frames by column name, ordered by location and hour.
+
+    Missing columns become null; the ordering is applied within partitions,
+    which is what a file writer needs, without a global sort.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.sortWithinPartitions("location_name", "ts")
+
+
 def training_window_bounds(as_of: str, years: int = 3) -> tuple[F.Column, F.Column]:
     """[first day of the month ``years`` before the previous month, end of previous month]."""
     d = F.to_date(F.lit(as_of))

@@ -87,11 +87,12 @@ def search_locations(sites: DataFrame, queries: DataFrame, limit: int = 5,
     site_grams = s.withColumn("gram", F.explode(grams)).filter(F.length("gram") <= n)
     matches = (q.join(site_grams, "gram")
                .filter(F.col("n_lower").contains(F.col("q_lower"))))
-    w_all = Window.partitionBy("query")
-    w = w_all.orderBy("site_id")
-    return (matches
-            .withColumn("match_count", F.count(F.lit(1)).over(w_all))
-            .withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= limit)
+    # The count is a partial aggregate and the top-k a ranked window that
+    # Spark limits per partition before the shuffle, so a query matching
+    # every site (the empty one) never gathers all its matches in one task.
+    counts = matches.groupBy("query").agg(F.count(F.lit(1)).alias("match_count"))
+    w = Window.partitionBy("query").orderBy("site_id")
+    top = matches.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
+    return (top.join(counts, "query")
             .select("query", F.col("rank").cast("int"), "site_id", "name", "lat", "lon",
                     "site_type", F.col("match_count").cast("bigint")))
