@@ -19,6 +19,32 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+def parallelism(spark) -> int:
+    """The session's shuffle parallelism (``spark.sql.shuffle.partitions``)."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a small input by ``keys`` before a large fan-out or a Python stage.
+
+    Adaptive execution merges the shuffle output of a small table into very
+    few partitions, so an explode or per-group Python stage fed by it would
+    run in one task. An explicit partition count is kept as given, and the
+    key partitioning also serves later joins and groupings on those keys.
+    """
+    return df.repartition(parallelism(df.sparkSession), *keys)
+
+
+def spread_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`spread`, but only when the input has fewer partitions than the parallelism.
+
+    A scan of many files is already parallel; repartitioning it would add a
+    full shuffle of its bytes for nothing.
+    """
+    n = parallelism(df.sparkSession)
+    return df.repartition(n, *keys) if df.rdd.getNumPartitions() < n else df
+
+
 def global_dense_rank(df: DataFrame, names: list[str], rank_col: str = "rank") -> DataFrame:
     """Dense rank over the whole frame (ascending, nulls last) without a single-task window.
 

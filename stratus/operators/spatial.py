@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from stratus.functions.calendar import truncate_hour
 from stratus.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
 from stratus.functions.values import is_valid
-from stratus.operators.sizing import broadcast_if_small
+from stratus.operators.sizing import spread
 from stratus.schemas import FORECAST_KEY
 
 RADIUS_KM = 300.0
@@ -87,7 +87,11 @@ def request_stations(requests: DataFrame, stations: DataFrame,
     ``requests`` needs request_id, latitude, longitude; ``stations`` lat, lon.
     """
     cell = _cell_size_deg(radius_km)
-    st = broadcast_if_small(_station_cells(stations.select("lat", "lon").distinct(), cell))
+    # The station list grows with the data, so no broadcast is forced here:
+    # adaptive execution measures the shuffled station side at run time and
+    # turns the join into a broadcast only when it is below the threshold,
+    # keeping the sort-merge join on grid cells beyond it.
+    st = _station_cells(stations.select("lat", "lon").distinct(), cell)
     rq = _request_cells(requests.select("request_id", "latitude", "longitude"), radius_km, cell)
     pairs = rq.join(st, ["cell_lat", "cell_lon"])
     dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
@@ -103,6 +107,7 @@ def radius_join(requests: DataFrame, candidates: DataFrame,
     ``requests``: request_id, latitude, longitude, start_ts, end_ts.
     ``candidates``: output of :func:`valid_forecasts`.
     """
+    requests = spread(requests, "request_id")
     stations = candidates.select("lat", "lon").distinct()
     pairs = request_stations(requests, stations, radius_km)
     span = candidates.agg(F.min("forecast_timestamp").alias("t0"),
@@ -146,6 +151,7 @@ def nearest_candidates(requests: DataFrame, candidates: DataFrame, radius_km: fl
 
     Output: the rows of :func:`nearest_k`.
     """
+    requests = spread(requests, "request_id")
     stations = candidates.select("lat", "lon").distinct()
     pairs = request_stations(requests, stations, radius_km)
     by_request = Window.partitionBy("request_id")

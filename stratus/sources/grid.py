@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
+from stratus.operators.sizing import spread_scan
+
 # Task code of this module travels with the job, so executors need no copy
 # of the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -145,7 +147,7 @@ def hourly_partials(chunks: DataFrame, box: Box) -> DataFrame:
                                                "all_cells", "reason"])
             frame["ts"] = _naive_utc(frame["ts"]) if len(frame) else frame["ts"]
             yield frame
-    return chunks.mapInPandas(run, PARTIAL_SCHEMA)
+    return spread_scan(chunks, "chunk_id").mapInPandas(run, PARTIAL_SCHEMA)
 
 
 def decode_cells(chunks: DataFrame, box: Box) -> DataFrame:
@@ -174,7 +176,7 @@ def decode_cells(chunks: DataFrame, box: Box) -> DataFrame:
                 frame["ts"] = _naive_utc(frame["ts"])
                 frame["value"] = frame["value"].astype("float64")
                 yield frame
-    return chunks.mapInPandas(run, CELL_SCHEMA)
+    return spread_scan(chunks, "chunk_id").mapInPandas(run, CELL_SCHEMA)
 
 
 def area_mean(partials: DataFrame) -> DataFrame:
