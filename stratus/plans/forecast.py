@@ -119,3 +119,104 @@ def predict_points(spark: SparkSession, base_dir: str) -> DataFrame:
         out_df = out_df.unionByName(part)
     return out_df.select("lat", "lon", "forecast_timestamp", "parameter", "forecast_value",
                          "forecast_date", "forecast_hour", "day_of_week", "day_name")
+
+
+# Reference SQL (DuckDB dialect) for the preparation and baseline queries;
+# the tests run it over the same tables and compare.
+CURRENT_CTE = """
+cur AS (
+  SELECT * FROM weather_obs
+  QUALIFY row_number() OVER (
+    PARTITION BY site_id, ts
+    ORDER BY fetched_at DESC, location_name DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST,
+             precipitation_mm DESC NULLS LAST, temperature_2m_c DESC NULLS LAST,
+             windspeed_10m_ms DESC NULLS LAST, humidity_2m_pct DESC NULLS LAST,
+             solar_radiation_wm2 DESC NULLS LAST, cloud_cover_pct DESC NULLS LAST) = 1)"""
+
+CURRENT_OBSERVATIONS_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur"
+
+TRAINING_CTE = CURRENT_CTE + """,
+long AS (
+  SELECT lat, lon, 'precipitation' AS parameter, ts, precipitation_mm AS value FROM cur
+  UNION ALL SELECT lat, lon, 'temperature', ts, temperature_2m_c FROM cur
+  UNION ALL SELECT lat, lon, 'wind', ts, windspeed_10m_ms FROM cur
+  UNION ALL SELECT lat, lon, 'humidity', ts, humidity_2m_pct FROM cur
+  UNION ALL SELECT lat, lon, 'solar_radiation', ts, solar_radiation_wm2 FROM cur
+  UNION ALL SELECT lat, lon, 'cloud_cover', ts, cloud_cover_pct FROM cur),
+train AS (
+  SELECT * FROM long
+  WHERE ts >= TIMESTAMPTZ '2022-01-01 00:00:00+00'
+    AND value IS NOT NULL AND NOT isnan(value) AND value > -900),
+hrs AS (SELECT lat, lon, parameter, CAST(epoch(ts) // 3600 AS BIGINT) AS h, avg(value) AS v
+        FROM train GROUP BY 1, 2, 3, 4),
+span AS (SELECT lat, lon, parameter, min(h) AS h0, max(h) AS h1 FROM hrs GROUP BY 1, 2, 3),
+spine AS (SELECT lat, lon, parameter, unnest(generate_series(h0, h1)) AS h FROM span),
+joined AS (
+  SELECT s.lat, s.lon, s.parameter, s.h, x.v,
+    last_value(CASE WHEN x.v IS NOT NULL THEN s.h END IGNORE NULLS) OVER w_prev AS hp,
+    last_value(x.v IGNORE NULLS) OVER w_prev AS vp,
+    first_value(CASE WHEN x.v IS NOT NULL THEN s.h END IGNORE NULLS) OVER w_next AS hn,
+    first_value(x.v IGNORE NULLS) OVER w_next AS vn
+  FROM spine s LEFT JOIN hrs x USING (lat, lon, parameter, h)
+  WINDOW w_prev AS (PARTITION BY s.lat, s.lon, s.parameter ORDER BY s.h
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_next AS (PARTITION BY s.lat, s.lon, s.parameter ORDER BY s.h
+                    ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+reg AS (
+  SELECT lat, lon, parameter, h,
+         CASE WHEN v IS NOT NULL THEN v ELSE vp + (vn - vp) * (h - hp) / (hn - hp) END AS value,
+         v IS NULL AS filled
+  FROM joined)"""
+
+TRAINING_SERIES_SQL = f"WITH {TRAINING_CTE} SELECT lat, lon, parameter, ts, value FROM train"
+
+REGULARIZE_SERIES_SQL = f"""
+WITH {TRAINING_CTE}
+SELECT lat, lon, parameter, to_timestamp(h * 3600) AS ts, value, filled FROM reg"""
+
+HOURLY_SEASONAL_PROFILE_SQL = f"""
+WITH {TRAINING_CTE}
+SELECT lat, lon, parameter, CAST(h % 24 AS INTEGER) AS hour_of_day, avg(value) AS season_mean,
+       count(*) AS n_hours
+FROM reg GROUP BY 1, 2, 3, 4"""
+
+AR1_RESIDUAL_FORECAST_SQL = f"""
+WITH {TRAINING_CTE},
+prof AS (SELECT lat, lon, parameter, h % 24 AS hod, avg(value) AS sm FROM reg GROUP BY 1, 2, 3, 4),
+res AS (SELECT r.lat, r.lon, r.parameter, r.h, r.value, r.value - p.sm AS r
+        FROM reg r JOIN prof p ON p.lat = r.lat AND p.lon = r.lon AND p.parameter = r.parameter
+                              AND p.hod = r.h % 24),
+pairs AS (SELECT *, lag(r) OVER (PARTITION BY lat, lon, parameter ORDER BY h) AS rp,
+                 lag(h) OVER (PARTITION BY lat, lon, parameter ORDER BY h) AS hp FROM res),
+fit AS (
+  SELECT lat, lon, parameter,
+         coalesce(regr_slope(CASE WHEN h - hp = 1 THEN r END, CASE WHEN h - hp = 1 THEN rp END), 0.0) AS phi,
+         max(h) AS h_last, arg_max(r, h) AS r_last, avg(value) AS mean_value
+  FROM pairs GROUP BY 1, 2, 3),
+fit2 AS (
+  SELECT f.*, coalesce((SELECT avg(pow(p.r - f.phi * p.rp, 2)) FROM pairs p
+                        WHERE p.lat = f.lat AND p.lon = f.lon AND p.parameter = f.parameter
+                          AND p.h - p.hp = 1), 0.0) AS sigma2
+  FROM fit f),
+steps AS (SELECT f.*, unnest(generate_series(1, 336)) AS lead FROM fit2 f),
+out AS (
+  SELECT s.lat, s.lon, s.parameter, to_timestamp((s.h_last + s.lead) * 3600) AS forecast_timestamp,
+         CAST(s.lead AS INTEGER) AS lead,
+         coalesce(p.sm, s.mean_value) + pow(s.phi, s.lead) * s.r_last AS forecast_value,
+         sqrt(s.sigma2 * CASE WHEN abs(s.phi * s.phi - 1) < 1e-12 THEN s.lead
+                              ELSE (1 - pow(s.phi * s.phi, s.lead)) / (1 - s.phi * s.phi) END)
+           AS standard_error,
+         s.phi
+  FROM steps s LEFT JOIN prof p ON p.lat = s.lat AND p.lon = s.lon AND p.parameter = s.parameter
+                               AND p.hod = (s.h_last + s.lead) % 24)
+SELECT lat, lon, parameter, forecast_timestamp, lead, forecast_value, standard_error,
+       forecast_value - 1.6448536 * standard_error AS prediction_interval_lower,
+       forecast_value + 1.6448536 * standard_error AS prediction_interval_upper,
+       0.9 AS confidence_level, phi
+FROM out"""
+
+FUTURE_FRAME_SQL = """
+WITH t AS (SELECT max(ts) AS t FROM weather_obs),
+locs AS (SELECT DISTINCT lat, lon FROM weather_obs)
+SELECT lat, lon, t + to_hours(CAST(h AS BIGINT)) AS forecast_timestamp, CAST(h AS INTEGER) AS lead
+FROM locs, t, generate_series(1, 336) g(h)"""
