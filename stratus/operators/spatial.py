@@ -1,7 +1,6 @@
 """Point forecasts at arbitrary coordinates: radius join, nearest-k and IDW.
 
-The reference answers one request at a time. Here a whole table of requests
-is answered in one plan:
+A whole table of requests is answered in one plan:
 
 1. Requests meet *distinct forecast locations* (stations) through an
    equi-join on coarse grid cells; the exact great-circle test runs once per

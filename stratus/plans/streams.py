@@ -15,7 +15,7 @@ def stream_ingest_payloads(spark: SparkSession, base_dir: str,
     """Ingest every landed payload file, resuming from the last committed batch."""
     use_utc(spark)
     codes = _codes(Tables(spark, base_dir).param_codes)
-    out = job_dir(spark, "stream_ingest_payloads", base_dir)
+    out = f"{job_dir(spark, 'stream_ingest_payloads', base_dir)}/log"
     q = payload_stream.start_payload_stream(spark, base_dir, out, codes,
                                             file_glob="point_payloads*.parquet",
                                             max_files_per_trigger=max_files_per_trigger)
@@ -28,7 +28,7 @@ def stream_assess_requests(spark: SparkSession, base_dir: str,
     """Assess every landed request file against the current forecast."""
     use_utc(spark)
     t = Tables(spark, base_dir)
-    out = job_dir(spark, "stream_assess_requests", base_dir)
+    out = f"{job_dir(spark, 'stream_assess_requests', base_dir)}/log"
     q = request_stream.start_request_stream(
         spark, base_dir, out, t.forecast_hours, t.hazard_rules, t.activity_keywords,
         file_glob="activity_requests*.parquet", max_files_per_trigger=max_files_per_trigger)

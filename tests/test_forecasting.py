@@ -13,6 +13,7 @@ from tests.conftest import data_dir
 
 
 def _series(spark, values, start="2025-01-01 00:00:00"):
+    """A made-up hourly series for the tests."""
     t0 = pd.Timestamp(start)
     rows = [(1.0, 2.0, "temperature", t0 + pd.Timedelta(hours=h), v) for h, v in values]
     return spark.createDataFrame(pd.DataFrame(rows, columns=["lat", "lon", "parameter", "ts", "value"]))
@@ -69,7 +70,7 @@ def test_arima_recovers_ar1_coefficient():
     assert (np.diff(se) >= -1e-12).all() and se[0] > 0
 
 
-def test_published_forecast_contract(spark):
+def test_published_forecast_shape(spark):
     out = forecast.publish_unified_forecast(spark, data_dir("sf0.01")).toPandas()
     models = forecast.train_forecasters(spark, data_dir("sf0.01")).toPandas()
     assert len(out) == len(models) * 336
