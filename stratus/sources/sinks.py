@@ -88,8 +88,9 @@ def table_report(spark: SparkSession, table: str) -> DataFrame:
 def describe(df: DataFrame, name: str) -> DataFrame:
     """One row per column: position, simple type name, the table's row count and size.
 
-    Row count and stored size come from one aggregate over the scan (file
-    sizes from the hidden ``_metadata`` column, one per distinct file).
+    The row count is a count over the scan (Parquet answers it from file
+    footers); the stored size comes from the file listing, so no data is read
+    for it.
     """
     spark = df.sparkSession
     cols = [(name, f.name, i + 1, f.dataType.simpleString(),
@@ -97,16 +98,27 @@ def describe(df: DataFrame, name: str) -> DataFrame:
     columns = spark.createDataFrame(cols, "table_name string, column_name string, position int, "
                                           "data_type string, description string")
     row_count = df.select(F.count(F.lit(1)).cast("bigint")).scalar()
-    try:
-        files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
-        size = files.select(F.sum("file_size").cast("bigint")).scalar()
-    except Exception:
-        size = F.lit(None).cast("bigint")
+    size = F.lit(stored_size(df)).cast("bigint")
     return columns.select("table_name", "column_name", "position", "data_type",
                           row_count.alias("row_count"), size.alias("size_bytes"),
                           "description")
 
 
+def stored_size(df: DataFrame) -> int | None:
+    """Total bytes of the files behind a file-based DataFrame, from the file listing only."""
+    spark = df.sparkSession
+    files = df.inputFiles()
+    if not files:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return int(total)
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """CSV folder with one header line; null as an empty field, times in UTC ISO form."""
     (df.write.mode("errorifexists").option("header", True).option("nullValue", "")
