@@ -13,7 +13,7 @@ from stratus.llm.exact_duplicates import drop_exact_duplicates
 from stratus.llm.language import drop_unidentified
 from stratus.llm.mixing import mix_documents
 from stratus.llm.near_duplicates import drop_near_duplicates
-from stratus.llm.tables import store
+from stratus.sources.stored import store
 from stratus.sources.tables import read_table
 
 

@@ -1,22 +1,10 @@
-"""Size-checked broadcasting and distributed global ranking."""
+"""Spreading small inputs over tasks, and distributed global ranking."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-# Dimension tables up to this many rows are shipped to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the limit the frame is
-    returned unchanged and Spark plans a shuffle join (or AQE converts it at run
-    time from measured sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+from stratus.sources.stored import store
 
 
 def parallelism(spark) -> int:
@@ -45,36 +33,27 @@ def spread_scan(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys) if df.rdd.getNumPartitions() < n else df
 
 
-def global_dense_rank(df: DataFrame, names: list[str], rank_col: str = "rank") -> DataFrame:
+def global_dense_rank(df: DataFrame, names: list[str], ties: list[str], rank_col: str = "rank") -> DataFrame:
     """Dense rank over the whole frame (ascending, nulls last) without a single-task window.
 
-    The distinct sort keys are range-partitioned and sorted across the
-    cluster; ``monotonically_increasing_id`` then numbers them within each
-    partition, the per-partition counts (one row per partition, a proven-small
-    table) give each partition its offset, and the rank is joined back
-    null-safely on the key. The numbered keys are checkpointed so the
-    numbering is computed once and survives executor loss.
+    The rows are sorted across the cluster by ``names`` and then ``ties``, which
+    spread rows of equal rank over tasks, and stored in that order. Each
+    partition ranks its own rows; its offset is the number of ranks in the
+    partitions before it, where a rank that runs on over a boundary counts once.
     """
-    keys = df.select(*names).distinct()
-    order = [F.col(n).asc_nulls_last() for n in names]
-    mask = (1 << 33) - 1
-    indexed = (keys.orderBy(*order)
-               .withColumn("_id", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
-    parts = indexed.groupBy(F.shiftright("_id", 33).alias("_pid")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = (indexed.withColumn("_pid", F.shiftright("_id", 33))
-              .join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-              .select(*names, (F.col("_off") + F.col("_id").bitwiseAND(F.lit(mask)) + 1)
-                      .cast("int").alias(rank_col)))
-    r = ranked.alias("_r")
-    cond = [df[n].eqNullSafe(F.col(f"_r.{n}")) for n in names]
-    out = df.join(r, cond, "inner")
-    return out.select(*[df[c] for c in df.columns], F.col(f"_r.{rank_col}").alias(rank_col))
-
-
-def small_window_rank(df: DataFrame, order_cols: list, rank_col: str = "rank") -> DataFrame:
-    """Global dense rank for frames already reduced to a handful of rows."""
-    return df.withColumn(rank_col, F.dense_rank().over(Window.orderBy(*order_cols)))
+    rank_of = F.struct(*names)
+    ordered = store(df.orderBy(*[F.col(n).asc_nulls_last() for n in [*names, *ties]])
+                    .withColumn("_id", F.monotonically_increasing_id()), "ranked")
+    within = Window.partitionBy("_part").orderBy("_id")
+    new = ~rank_of.eqNullSafe(F.lag(rank_of).over(within)) | (F.row_number().over(within) == 1)
+    ranked = (ordered.withColumn("_part", F.shiftright("_id", 33)).withColumn("_new", new.cast("long"))
+              .withColumn("_own", F.sum("_new").over(within.rowsBetween(Window.unboundedPreceding, 0))))
+    parts = ranked.groupBy("_part").agg(
+        F.max("_own").alias("_ranks"), F.min_by(rank_of, "_id").alias("_first"), F.max_by(rank_of, "_id").alias("_last"))
+    order = Window.orderBy("_part")  # one row per partition
+    runs_on = F.coalesce(F.col("_first").eqNullSafe(F.lag("_last").over(order))
+                         & (F.row_number().over(order) > 1), F.lit(False)).cast("long")
+    offsets = parts.withColumn("_runs_on", runs_on).select("_part", (
+        F.sum(F.col("_ranks") - F.col("_runs_on")).over(order) - F.col("_ranks")).alias("_before"))
+    return (ranked.join(F.broadcast(offsets), "_part")
+            .select(*df.columns, (F.col("_before") + F.col("_own")).cast("int").alias(rank_col)))

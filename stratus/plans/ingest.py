@@ -23,10 +23,9 @@ DATABASE = "weather"
 def _codes(param_codes: DataFrame) -> list[tuple[str, str]]:
     """(code, column) of the fetched codes, in catalog order.
 
-    The catalog is a small fixed table (checked), read once to shape the
-    output columns.
+    The catalog is read once, to shape the output columns.
     """
-    rows = param_codes.filter("fetched").select("code", "column_name").limit(1000).collect()
+    rows = param_codes.filter("fetched").select("code", "column_name").collect()
     known = dict((r["code"], r["column_name"]) for r in rows)
     order = [c for c, _, _, _ in PARAMETERS if c in known]
     order += sorted(c for c in known if c not in order)

@@ -48,14 +48,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, taken from ``spark.checkpoint.dir``.
 
     Jobs write their outputs, quarantine tables and streaming progress below
-    it, so every executor can reach them and they survive executor loss.
+    it, so every executor can reach them and they survive executor loss. Where
+    it is unset they use the warehouse folder, which a cluster shares as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    path = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return path.rstrip("/")
 
 
