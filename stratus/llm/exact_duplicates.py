@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stratus.llm.tables import new_folder, store
 from stratus.llm.text import lower_ascii
+from stratus.sources.stored import new_folder, store
 from stratus.sources.tables import read_table
 
 BUCKET_CAPACITY = 50_000
