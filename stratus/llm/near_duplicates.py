@@ -153,8 +153,13 @@ def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def confirm_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose documents share enough of their shingles."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    """The pairs (``a``, ``b``) whose documents share enough of their shingles.
+
+    Texts and pairs both grow with the corpus, so they are always dealt by id and
+    neither is broadcast, however small a run may be.
+    """
+    pairs = pairs.hint("merge")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
     texts = texts.join(involved, "id", "left_semi")
     both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
