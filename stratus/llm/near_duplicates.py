@@ -225,7 +225,8 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     Rows without an id stay.
     """
     dropped = find_near_duplicates(docs, id_column, text_column).where("not kept").select(id_column).distinct()
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
+    # The dropped ids grow with the corpus: deal both sides by id, at any size.
+    return docs.join(dropped.hint("merge"), id_column, "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
