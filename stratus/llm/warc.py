@@ -1,6 +1,6 @@
 """Web pages to and from WARC archives.
 
-Each page becomes a record of an uncompressed WARC 1.1 file; pages whose payload
+Each page becomes a record of a gzipped WARC 1.1 file; pages whose payload
 another page has too become revisit records that refer to it. Spark's text writer
 produces the files: a record is one long line that ends in two line breaks.
 
@@ -12,6 +12,7 @@ each file then marks those places that the chain really reaches.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from base64 import b32encode
@@ -73,17 +74,19 @@ def write_archives(pages: DataFrame, path: str, captured: str | None = None) ->
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files below ``path``.
 
     Null texts count as empty. Of equal payloads the page with the largest id is
-    the response, and so are rows that repeat it. Files get the size that
-    adaptive execution gives partitions, so a task can read one whole.
+    the response, and so are rows that repeat it. Each partition becomes one
+    file, which a task can read whole.
     """
     captured = captured or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    archive_records(pages, captured).hint("rebalance").write.option("lineSep", END).text(path)
+    archive_records(pages, captured).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Everything in the files that looks like a record."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
+            if content.startswith(b"\x1f\x8b"):
+                content = gzip.decompress(content)
             found = []
             for match in re.finditer(re.escape(MAGIC), content):
                 start, head = match.start(), content.find(b"\r\n\r\n", match.end())
