@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stratus.functions.json import whole_json
+
 # Candidate patterns, tried in order: a json-tagged fence, a bare fence, and
 # everything from the first '{' to the last '}'. All matches are greedy.
 CANDIDATES = [
@@ -14,21 +16,14 @@ CANDIDATES = [
 
 
 def _parsed_object(candidate: Column) -> Column:
-    """The candidate as a variant when it is exactly one JSON object, else null.
-
-    Wrapping in brackets makes trailing text (such as a second object after
-    the first) a syntax error, so only a candidate that is one whole object
-    parses.
-    """
-    v = F.try_parse_json(F.concat(F.lit("["), candidate, F.lit("]")))
-    first = F.try_variant_get(v, "$[0]", "variant")
-    second = F.try_variant_get(v, "$[1]", "variant")
-    is_object = F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
-    return F.when((F.length(candidate) > 0) & is_object & second.isNull(), first)
+    """The candidate's members when it is exactly one JSON object, else null."""
+    return F.when(whole_json(candidate).startswith("{"), F.map_entries(
+        F.from_json(candidate, "map<string, variant>")))
 
 
-def _member(obj: Column, name: str, json_type: str, spark_type: str) -> Column:
-    m = F.try_variant_get(obj, f"$.{name}", "variant")
+def _member(members: Column, name: str, json_type: str, spark_type: str) -> Column:
+    """A member of that JSON type; of members with one name the last counts."""
+    m = F.try_element_at(F.filter(members, lambda e: e["key"] == name), F.lit(-1))["value"]
     return F.when(F.schema_of_variant(m) == json_type, F.try_variant_get(m, "$", spark_type))
 
 
@@ -41,10 +36,8 @@ def extract_json(replies: DataFrame, text_col: str = "text") -> DataFrame:
     source = F.coalesce(*[F.when(F.col(f"_o_{n}").isNotNull(), F.lit(n)) for n, _ in CANDIDATES],
                         F.lit("none"))
     obj = F.coalesce(*[F.col(f"_o_{n}") for n, _ in CANDIDATES])
-    chosen = F.coalesce(*[F.when(F.col(f"_o_{n}").isNotNull(), F.col(f"_c_{n}"))
-                          for n, _ in CANDIDATES])
-    df = df.withColumns({"source": source, "_obj": obj, "_chosen": chosen})
-    keys = F.coalesce(F.array_sort(F.array_distinct(F.json_object_keys("_chosen"))),
+    df = df.withColumns({"source": source, "_obj": obj})
+    keys = F.coalesce(F.array_sort(F.array_distinct(F.transform("_obj", lambda e: e["key"]))),
                       F.array().cast("array<string>"))
     parse_error = F.col("source") == "none"
     return df.select(

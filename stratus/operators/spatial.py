@@ -23,6 +23,7 @@ from stratus.functions.calendar import truncate_hour
 from stratus.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
 from stratus.functions.values import is_valid
 from stratus.operators.sizing import spread
+from stratus.sources.stored import store
 from stratus.schemas import FORECAST_KEY
 
 RADIUS_KM = 300.0
@@ -36,10 +37,22 @@ CANDIDATE_COLUMNS = ["lat", "lon", "parameter", "forecast_timestamp", "forecast_
 
 
 def valid_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Distinct forecast rows with a real value: the interpolation candidates."""
-    return (forecasts.select(*CANDIDATE_COLUMNS)
-            .filter(is_valid("forecast_value"))
-            .dropDuplicates(FORECAST_KEY))
+    """Forecast rows with a real value, repeats included: the interpolation candidates."""
+    return forecasts.select(*CANDIDATE_COLUMNS).filter(is_valid("forecast_value"))
+
+
+def needed_forecasts(requests: DataFrame, candidates: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The candidates that any request can use, each once, stored for further steps.
+
+    The requests' time span reaches the scan as a filter, so other dates are
+    skipped, and only locations near a request pass. Removing repeats and
+    everything after it work on these rows alone.
+    """
+    span = requests.agg(F.min("start_ts").alias("t0"), F.max("end_ts").alias("t1"))
+    return store(candidates
+                 .filter(F.col("forecast_timestamp").between(span.select("t0").scalar(), span.select("t1").scalar()))
+                 .join(pairs.select("lat", "lon").distinct(), ["lat", "lon"], "left_semi")
+                 .dropDuplicates(FORECAST_KEY), "near-forecasts")
 
 
 def _cell_size_deg(radius_km: float) -> float:
@@ -109,6 +122,7 @@ def radius_join(requests: DataFrame, candidates: DataFrame,
     requests = spread(requests, "request_id")
     stations = candidates.select("lat", "lon").distinct()
     pairs = request_stations(requests, stations, radius_km)
+    candidates = needed_forecasts(requests, candidates, pairs)
     span = candidates.agg(F.min("forecast_timestamp").alias("t0"),
                           F.max("forecast_timestamp").alias("t1"))
     t0 = span.select("t0").scalar()
@@ -152,7 +166,8 @@ def nearest_candidates(requests: DataFrame, candidates: DataFrame, radius_km: fl
     """
     requests = spread(requests, "request_id")
     stations = candidates.select("lat", "lon").distinct()
-    pairs = request_stations(requests, stations, radius_km)
+    pairs = store(request_stations(requests, stations, radius_km), "near-locations")
+    candidates = needed_forecasts(requests, candidates, pairs)
     by_request = Window.partitionBy("request_id")
     pairs = (pairs.withColumn("station_rank", F.row_number().over(
         by_request.orderBy(F.round("distance_km", 9), "lat", "lon")))

@@ -149,7 +149,7 @@ def run_sql(spark: SparkSession, base_dir: str, sql: str | None = None,
     for name in ("weather_obs", "forecast_hours"):
         read_table(spark, base_dir, name).createOrReplaceTempView(name)
     sql = sql or ("SELECT parameter, forecast_timestamp, avg(forecast_value) AS mean_value "
-                  "FROM forecast_hours WHERE forecast_value > -900 "
+                  "FROM forecast_hours WHERE forecast_value > -900 AND NOT isnan(forecast_value) "
                   "GROUP BY parameter, forecast_timestamp")
     result = spark.sql(sql, args=args) if args else spark.sql(sql)
     total = result.select(F.count(F.lit(1))).scalar()

@@ -115,7 +115,7 @@ def _selection(row, box: Box):
 
 
 def _naive_utc(values) -> pd.Series:
-    return pd.Series(pd.DatetimeIndex(values).tz_convert("UTC").tz_localize(None))
+    return pd.Series(pd.to_datetime(values, utc=True)).dt.tz_localize(None)
 
 
 def hourly_partials(chunks: DataFrame, box: Box) -> DataFrame:
@@ -145,7 +145,7 @@ def hourly_partials(chunks: DataFrame, box: Box) -> DataFrame:
                     out.append((row.chunk_id, h, float(s), int(c), n_all, None))
             frame = pd.DataFrame(out, columns=["chunk_id", "ts", "value_sum", "valid_cells",
                                                "all_cells", "reason"])
-            frame["ts"] = _naive_utc(frame["ts"]) if len(frame) else frame["ts"]
+            frame["ts"] = _naive_utc(frame["ts"])
             yield frame
     return spread_scan(chunks, "chunk_id").mapInPandas(run, PARTIAL_SCHEMA)
 
@@ -170,11 +170,10 @@ def decode_cells(chunks: DataFrame, box: Box) -> DataFrame:
                     "chunk_id": row.chunk_id,
                     "ts": pd.DatetimeIndex(hours[t_ok])[hh.ravel()],
                     "lat": yy.ravel(), "lon": xx.ravel(),
-                    "value": np.where(np.isnan(vals), None, vals)}))
+                    "value": vals.astype("float64")}))
             if parts:
                 frame = pd.concat(parts, ignore_index=True)
                 frame["ts"] = _naive_utc(frame["ts"])
-                frame["value"] = frame["value"].astype("float64")
                 yield frame
     return spread_scan(chunks, "chunk_id").mapInPandas(run, CELL_SCHEMA)
 

@@ -7,32 +7,29 @@ overlapping documents are resolved by one partial aggregate per output key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
+from stratus.functions.json import whole_json
 from stratus.schemas import PARAMETERS
 
-CORRUPT = "_corrupt_record"
-BODY_SCHEMA = T.StructType([
-    T.StructField("properties", T.StructType([
-        T.StructField("parameter", T.MapType(
-            T.StringType(), T.MapType(T.StringType(), T.DoubleType()))),
-    ])),
-    T.StructField(CORRUPT, T.StringType()),
-])
+BODY_SCHEMA = "properties struct<parameter: map<string, map<string, string>>>"
 
 
 def parse_documents(payloads: DataFrame, grain: str) -> DataFrame:
-    """Adds ``params`` (code -> key -> value) and ``reason`` (null for a good document)."""
+    """Adds ``params`` (code -> key -> value) and ``reason`` (null for a good document).
+
+    Validity is judged on the whole text, apart from reading it: a value that is
+    no number becomes null and leaves its document good.
+    """
     docs = payloads.filter(F.col("grain") == grain)
-    parsed = F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE",
-                                               "columnNameOfCorruptRecord": CORRUPT})
-    docs = docs.withColumn("_doc", parsed)
-    params = F.col("_doc.properties.parameter")
-    reason = (F.when(F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull(),
-                     F.lit("invalid_json"))
-              .when(params.isNull(), F.lit("no_parameters"))
-              .when(F.size(params) == 0, F.lit("empty_parameters")))
-    return docs.withColumns({"params": params, "reason": reason}).drop("_doc")
+    params = F.from_json("body", BODY_SCHEMA)["properties"]["parameter"]
+    params = F.transform_values(params, lambda _, values: F.transform_values(
+        values, lambda _, v: v.try_cast("double")))
+    docs = docs.withColumns({"params": params, "_valid": whole_json(F.col("body")).isNotNull()})
+    reason = (F.when(~F.col("_valid"), F.lit("invalid_json"))
+              .when(F.col("params").isNull(), F.lit("no_parameters"))
+              .when(F.size("params") == 0, F.lit("empty_parameters")))
+    return docs.withColumn("reason", reason).drop("_valid")
 
 
 def quarantine(docs: DataFrame) -> DataFrame:

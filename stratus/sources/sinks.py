@@ -132,6 +132,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def export_json(df: DataFrame, path: str, drop: tuple = ("raw_response",)) -> str:
-    """JSON lines, one object per row; non-ASCII text is written as is."""
-    df.drop(*drop).write.mode("errorifexists").json(path)
+    """JSON lines, one object per row with all its members; non-ASCII text is written as is."""
+    df.drop(*drop).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
