@@ -1,58 +1,130 @@
 """Repeated passages inside documents, by sliding spans of sentences.
 
-Every run of three consecutive sentences is hashed. A run that occurs more than
+Every run of several consecutive sentences is hashed. A run that occurs more than
 once, in any document, stays where it comes first; elsewhere its sentences go.
+A run has at least three sentences and twenty words, so that stock phrases and
+strings of one-word sentences don't count as passages.
+
+Text without ends of sentences, or with very long ones, is cut further: after words
+picked by their hash, which are the same in every copy of a passage, whatever
+stands before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+import pandas as pd
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.text import run_hashes, text_or_empty
+from stratus.llm.text import text_or_empty
 from stratus.sources.stored import store
 from stratus.sources.tables import read_table
 
 SENTENCES = 3
+WORDS = 20
+# Sentences with more words are cut, on average after every eighth.
+LONGEST = 12
+CUT_EVERY = 8
 # A document has fewer sentences than this, so id and position make one number.
 MOST_SENTENCES = 1 << 31
+CACHED_WORDS = 500_000
+
+ENDS = re.compile(r"(?<=\n)(?!\s)|(?<=[.!?]\s)(?!\s)")
+SPACED_WORDS = re.compile(r"\s*\S+\s*")
+
+
+class CutWords(dict):
+    """Whether a long sentence is cut after a word, remembered while there is room."""
 
+    def __missing__(self, word: str) -> bool:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word.strip().encode("utf-8", "replace")) % CUT_EVERY == 0
+        return value
 
-def _sentences(text: Column) -> Column:
-    """The text cut after line breaks and after ends of sentences and their white space.
 
-    The pieces together are the whole text.
+def cut_sentences(text: str, cuts: CutWords) -> list[tuple[str, int]]:
+    """The sentences of a text, each with its number of words. Together they are the whole text."""
+    found = []
+    for sentence in ENDS.split(text):
+        size = len(sentence.split())
+        if size <= LONGEST:
+            found.append((sentence, size))
+            continue
+        words = SPACED_WORDS.findall(sentence)
+        start = 0
+        for end, word in enumerate(words, 1):
+            if end - start == LONGEST or cuts[word] or end == size:
+                found.append(("".join(words[start:end]), end - start))
+                start = end
+    return found
+
+
+def spans(parts: list[tuple[str, int]], sentences: int, words: int) -> tuple[list[int], list[int]]:
+    """The last sentence and the hash of the shortest run that is long enough from each sentence on.
+
+    Sentences near the end of the text, from which no run is, come last and are left out.
     """
-    return F.split(text_or_empty(text), r"(?<=\n)(?!\s)|(?<=[.!?][ \t])(?!\s)")
+    bare = [part.strip() for part, _ in parts]
+    last, hashes = [], []
+    end = held = 0
+    for start, (_, size) in enumerate(parts):
+        while end < len(parts) and (held < words or end - start < sentences):
+            held += parts[end][1]
+            end += 1
+        if held < words or end - start < sentences:
+            break
+        last.append(end - 1)
+        digest = xxhash.xxh3_64_intdigest("\n".join(bare[start:end]).encode("utf-8", "replace"))
+        hashes.append(digest - (1 << 63))
+        held -= size
+    return last, hashes
 
 
-def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, id_column: str = "doc_id",
-                             text_column: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS,
+                             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its text without passages that came before.
 
     Columns: the id, ``n_sentences``, ``n_removed`` (sentences) and ``text``. First
     means the smallest id, then the earliest place; of spans that overlap their own
     repeats the later ones go too. White space between sentences doesn't matter.
-    Texts with fewer than ``sentences`` sentences stay as they are, and so do rows
-    without an id; null texts count as empty. Rows that repeat an id count as one
-    document. No rows give no rows.
+    Texts with fewer than ``sentences`` sentences or ``words`` words stay as they
+    are, and so do rows without an id; null texts count as empty. Rows that repeat
+    an id count as one document. No rows give no rows.
     """
-    parts = docs.select(F.col(id_column).alias("id"), _sentences(F.col(text_column)).alias("parts"))
+    @F.pandas_udf("last array<int>, span array<long>")
+    def find_spans(texts: pd.Series) -> pd.DataFrame:
+        cuts = CutWords()
+        return pd.DataFrame([spans(cut_sentences(t, cuts), sentences, words) for t in texts], columns=["last", "span"])
+
+    @F.pandas_udf("n_sentences int, text string")
+    def without(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+        cuts = CutWords()
+        rows = []
+        for text, gone in zip(texts, removed):
+            parts = cut_sentences(text, cuts)
+            gone = set() if gone is None else set(gone)
+            rows.append((len(parts), "".join(part for k, (part, _) in enumerate(parts) if k not in gone)))
+        return pd.DataFrame(rows, columns=["n_sentences", "text"])
+
+    texts = docs.select(F.col(id_column).alias("id"), text_or_empty(F.col(text_column)).alias("text"))
     place = F.col("id").cast("decimal(20,0)") * F.lit(MOST_SENTENCES) + F.col("at")
-    spans = run_hashes(parts, "parts", sentences, "at", "span", trim=True).where("id IS NOT NULL").select(
-        "id", "at", "span", place.cast("decimal(38,0)").alias("place"))
-    first = store(spans.groupBy("span").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-                  .where("n > 1").select("span", "first"), "repeated-spans")
-    covered = (spans.join(first, "span").where("place != first")
-               .select("id", F.explode(F.sequence(F.col("at"), F.col("at") + sentences - 1)).alias("at"))
+    found = (texts.where("id IS NOT NULL").select("id", find_spans("text").alias("found"))
+             .select("id", F.posexplode(F.arrays_zip("found.last", "found.span")).alias("at", "run"))
+             .select("id", "at", "run.last", "run.span", place.cast("decimal(38,0)").alias("place")))
+    found = store(found, "spans")
+    first = (found.groupBy("span").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("span", "first"))
+    covered = (found.join(first, "span").where("place != first")
+               .select("id", F.explode(F.sequence("at", "last")).alias("at"))
                .groupBy("id").agg(F.collect_set("at").alias("removed")))
-    size = F.size("parts")
-    # Ids of sentences that stay, in order; a document's sentences are its own bound.
-    stay = F.array_except(F.sequence(F.lit(0), size - 1), F.coalesce("removed", F.array().cast("array<int>")))
-    return (parts.join(covered, "id", "left").select(
-        F.col("id").alias(id_column), size.alias("n_sentences"),
-        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias("n_removed"),
-        F.array_join(F.transform(stay, lambda i: F.get("parts", i)), "").alias("text")))
+    return (texts.join(covered, "id", "left")
+            .select("id", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), without("text", "removed").alias("kept"))
+            .select(F.col("id").alias(id_column), "kept.n_sentences", F.greatest("n_removed", F.lit(0)).alias("n_removed"),
+                    "kept.text"))
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

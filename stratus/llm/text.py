@@ -23,14 +23,13 @@ def lower_ascii(text: Column) -> Column:
 
 
 def run_hashes(frame: DataFrame, parts: str, length: int, position: str, hashed: str,
-               whole_when_short: bool = False, trim: bool = False) -> DataFrame:
+               whole_when_short: bool = False) -> DataFrame:
     """One row per run of ``length`` consecutive elements of the array ``parts``.
 
     Adds the run's start ``position`` and its 64-bit hash ``hashed``, and drops
     ``parts``. An array with fewer elements yields one row over the whole of it
-    when ``whole_when_short`` is set and it is not empty, else no row. ``trim``
-    leaves white space after an element out of the hash. The elements are read in
-    place from the row's array, so no run is ever built.
+    when ``whole_when_short`` is set and it is not empty, else no row. The elements
+    are read in place from the row's array, so no run is ever built.
     """
     size = F.size(parts)
     last = F.greatest(size - length, F.lit(0)) if whole_when_short else size - length
@@ -40,6 +39,4 @@ def run_hashes(frame: DataFrame, parts: str, length: int, position: str, hashed:
     runs = frame.select(
         *kept, parts, F.explode(F.when(enough, F.sequence(F.lit(0), last))).alias(position))
     elements = [F.get(F.col(parts), F.col(position) + k) for k in range(length)]
-    if trim:
-        elements = [F.rtrim(e, F.lit(" \t\r\n")) for e in elements]
     return runs.select(*kept, position, F.xxhash64(*elements).alias(hashed))

@@ -140,6 +140,23 @@ def test_repeated_strings(spark):
 def test_repeated_passages(spark):
     passage = "Aa bb cc. Dd ee ff! Gg hh ii? Jj kk."
     docs = [(1, f"First one. {passage}\nLast."), (2, f"{passage} Other."), (3, "Aa bb cc. Dd ee ff! No."), (4, None), (5, "")]
-    got = {r["doc_id"]: (r["n_removed"], r["text"]) for r in remove_repeated_passages(frame(spark, docs)).collect()}
+    got = {r["doc_id"]: (r["n_removed"], r["text"]) for r in remove_repeated_passages(frame(spark, docs), words=8).collect()}
     assert got == {1: (0, docs[0][1]), 2: (4, "Other."), 3: (0, docs[2][1]), 4: (0, ""), 5: (0, "")}
     assert remove_repeated_passages(frame(spark, [])).count() == 0
+
+
+def test_passages_without_sentence_ends(spark):
+    passage = " ".join(prose(7, 60))
+    own = {i: " ".join(prose(700 + i, 40)) for i in range(1, 5)}
+    short = "Yes. No. Well. Then. "
+    docs = [(1, f"{own[1]} {passage} {own[1][:50]}"), (2, f"{own[2]} {passage}"), (3, f"{passage}\n{own[3]}"),
+            (4, short + own[4]), (5, short + "Other."), (6, passage), (None, passage)]
+    rows = remove_repeated_passages(frame(spark, docs)).collect()
+    got = {r["doc_id"]: r for r in rows}
+    assert len(rows) == len(docs)
+    for i in (1, 4, 5, None):
+        assert (got[i]["n_removed"], got[i]["text"]) == (0, dict(docs)[i])
+    middle = " ".join(passage.split()[15:45])
+    for i in (2, 3, 6):
+        assert got[i]["n_removed"] >= 3 and middle not in got[i]["text"]
+        assert own.get(i, "")[:150] in got[i]["text"] or own.get(i, "")[-150:] in got[i]["text"]
