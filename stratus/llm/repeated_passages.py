@@ -28,8 +28,6 @@ WORDS = 20
 # Sentences with more words are cut, on average after every eighth.
 LONGEST = 12
 CUT_EVERY = 8
-# A document has fewer sentences than this, so id and position make one number.
-MOST_SENTENCES = 1 << 31
 CACHED_WORDS = 500_000
 
 ENDS = re.compile(r"(?<=\n)(?!\s)|(?<=[.!?]\s)(?!\s)")
@@ -63,13 +61,13 @@ def cut_sentences(text: str, cuts: CutWords) -> list[tuple[str, int]]:
     return found
 
 
-def spans(parts: list[tuple[str, int]], sentences: int, words: int) -> tuple[list[int], list[int]]:
-    """The last sentence and the hash of the shortest run that is long enough from each sentence on.
+def spans(parts: list[tuple[str, int]], sentences: int, words: int) -> list[tuple[int, int]]:
+    """For each sentence in turn, the end and the hash of the shortest run from it that is long enough.
 
     Sentences near the end of the text, from which no run is, come last and are left out.
     """
     bare = [part.strip() for part, _ in parts]
-    last, hashes = [], []
+    found = []
     end = held = 0
     for start, (_, size) in enumerate(parts):
         while end < len(parts) and (held < words or end - start < sentences):
@@ -77,11 +75,10 @@ def spans(parts: list[tuple[str, int]], sentences: int, words: int) -> tuple[lis
             end += 1
         if held < words or end - start < sentences:
             break
-        last.append(end - 1)
         digest = xxhash.xxh3_64_intdigest("\n".join(bare[start:end]).encode("utf-8", "replace"))
-        hashes.append(digest - (1 << 63))
+        found.append((end, digest - (1 << 63)))
         held -= size
-    return last, hashes
+    return found
 
 
 def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS,
@@ -92,39 +89,42 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, words:
     means the smallest id, then the earliest place; of spans that overlap their own
     repeats the later ones go too. White space between sentences doesn't matter.
     Texts with fewer than ``sentences`` sentences or ``words`` words stay as they
-    are, and so do rows without an id; null texts count as empty. Rows that repeat
-    an id count as one document. No rows give no rows.
+    are. Rows without an id lose only what they repeat themselves; null texts count
+    as empty. Rows that repeat an id don't count as repeats of each other. No rows
+    give no rows.
+
+    Only ids and hashes are joined; the texts' own tasks find the spans again.
     """
-    @F.pandas_udf("last array<int>, span array<long>")
-    def find_spans(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<long>")
+    def find_spans(texts: pd.Series) -> pd.Series:
         cuts = CutWords()
-        return pd.DataFrame([spans(cut_sentences(t, cuts), sentences, words) for t in texts], columns=["last", "span"])
+        return pd.Series([list({span for _, span in spans(cut_sentences(t, cuts), sentences, words)}) for t in texts],
+                         dtype=object)
 
-    @F.pandas_udf("n_sentences int, text string")
-    def without(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("n_sentences int, n_removed int, text string")
+    def without(texts: pd.Series, earlier: pd.Series) -> pd.DataFrame:
         cuts = CutWords()
         rows = []
-        for text, gone in zip(texts, removed):
+        for text, known in zip(texts, earlier):
             parts = cut_sentences(text, cuts)
-            gone = set() if gone is None else set(gone)
-            rows.append((len(parts), "".join(part for k, (part, _) in enumerate(parts) if k not in gone)))
-        return pd.DataFrame(rows, columns=["n_sentences", "text"])
+            known = set() if known is None else set(known)
+            removed = set()
+            for start, (end, span) in enumerate(spans(parts, sentences, words)):
+                if span in known:
+                    removed.update(range(start, end))
+                known.add(span)
+            kept = "".join(part for k, (part, _) in enumerate(parts) if k not in removed)
+            rows.append((len(parts), len(removed), kept))
+        return pd.DataFrame(rows, columns=["n_sentences", "n_removed", "text"])
 
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(F.col(text_column)).alias("text"))
-    place = F.col("id").cast("decimal(20,0)") * F.lit(MOST_SENTENCES) + F.col("at")
-    found = (texts.where("id IS NOT NULL").select("id", find_spans("text").alias("found"))
-             .select("id", F.posexplode(F.arrays_zip("found.last", "found.span")).alias("at", "run"))
-             .select("id", "at", "run.last", "run.span", place.cast("decimal(38,0)").alias("place")))
-    found = store(found, "spans")
-    first = (found.groupBy("span").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("span", "first"))
-    covered = (found.join(first, "span").where("place != first")
-               .select("id", F.explode(F.sequence("at", "last")).alias("at"))
-               .groupBy("id").agg(F.collect_set("at").alias("removed")))
-    return (texts.join(covered, "id", "left")
-            .select("id", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), without("text", "removed").alias("kept"))
-            .select(F.col("id").alias(id_column), "kept.n_sentences", F.greatest("n_removed", F.lit(0)).alias("n_removed"),
-                    "kept.text"))
+    found = store(texts.where("id IS NOT NULL").select("id", F.explode(find_spans("text")).alias("span")), "spans")
+    first = (found.groupBy("span").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+             .where("first != last").select("span", "first"))
+    earlier = (found.join(first, "span").where("id != first")
+               .groupBy("id").agg(F.collect_set("span").alias("earlier")))  # at most the document's own spans
+    return (texts.join(earlier, "id", "left").select("id", without("text", "earlier").alias("kept"))
+            .select(F.col("id").alias(id_column), "kept.*"))
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
