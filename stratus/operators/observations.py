@@ -8,8 +8,10 @@ from stratus.functions.calendar import (
     utc_date, utc_day_name, utc_day_of_week, utc_hour,
 )
 from stratus.functions.values import is_valid
-from stratus.schemas import HORIZON_HOURS, MEASURE_COLUMNS, PARAMETERS
+from stratus.schemas import HORIZON_HOURS, MEASURE_COLUMNS, PARAMETERS, SERIES_KEY
 
+# Series are trained on values from here on.
+TRAINED_SINCE = "2022-01-01 00:00:00"
 OBS_COLUMNS = ["site_id", "location_name", "lat", "lon", "ts", *MEASURE_COLUMNS, "fetched_at"]
 
 
@@ -30,16 +32,18 @@ def current_observations(obs: DataFrame) -> DataFrame:
                       F.col("r.fetched_at").alias("fetched_at"))
 
 
-def combine_locations(frames: list[DataFrame]) -> DataFrame:
-    """Bag union of per-location frames by column name, ordered by location and hour.
+def merge_landed(obs: DataFrame, landed: DataFrame) -> DataFrame:
+    """Stored and landed rows as one: per (site_id, ts) the row fetched last, whole.
 
-    Missing columns become null; the ordering is applied within partitions,
-    which is what a file writer needs, without a global sort.
+    ``landed`` has the same columns; at equal times its row wins. ``from_document``
+    tells where a row comes from.
     """
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out.sortWithinPartitions("location_name", "ts")
+    rows = (obs.select(*OBS_COLUMNS, F.lit(False).alias("from_document"))
+            .unionByName(landed.select(*OBS_COLUMNS, F.lit(True).alias("from_document"))))
+    order = ["fetched_at", "from_document"]
+    rest = [c for c in OBS_COLUMNS if c not in ("site_id", "ts", "fetched_at")]
+    latest = rows.groupBy("site_id", "ts").agg(F.max(F.struct(*order, *rest)).alias("r"))
+    return latest.select("site_id", "ts", "r.*").select(*OBS_COLUMNS, "from_document")
 
 
 def training_window_bounds(as_of: str, years: int = 3) -> tuple[F.Column, F.Column]:
@@ -60,15 +64,40 @@ def training_window(obs: DataFrame, as_of: str = "2026-01-01", years: int = 3) -
         "site_id", start.alias("window_start"), end.alias("window_end"), "rows_in_window")
 
 
-def training_series(obs: DataFrame, since: str = "2022-01-01 00:00:00") -> DataFrame:
-    """Long rows (lat, lon, parameter, ts, value) from the current fetch, valid values only.
+def training_series(obs: DataFrame, since: str = TRAINED_SINCE) -> DataFrame:
+    """Long rows (lat, lon, parameter, ts, value) from the current fetch, valid values only."""
+    return long_values(current_observations(obs.filter(F.col("ts") >= F.to_timestamp(F.lit(since)))))
 
-    One ``stack`` turns the six measures into rows in a single scan.
-    """
-    cur = current_observations(obs.filter(F.col("ts") >= F.to_timestamp(F.lit(since))))
+
+def long_values(current: DataFrame, *extra: str) -> DataFrame:
+    """The valid values of wide rows, one a row: one ``stack`` in a single scan."""
     stack = ", ".join(f"'{key}', {col}" for _, key, col, _ in PARAMETERS)
-    long = cur.select("lat", "lon", "ts", F.expr(f"stack({len(PARAMETERS)}, {stack}) as (parameter, value)"))
-    return long.filter(is_valid("value")).select("lat", "lon", "parameter", "ts", "value")
+    long = current.select("lat", "lon", "ts", *extra,
+                          F.expr(f"stack({len(PARAMETERS)}, {stack}) as (parameter, value)"))
+    return long.filter(is_valid("value")).select("lat", "lon", "parameter", "ts", "value", *extra)
+
+
+def extreme_weather_odds(series: DataFrame, share_pct: int = 90) -> DataFrame:
+    """How often each series passed its own threshold on each day of the year.
+
+    The threshold is the smallest value that at least ``share_pct`` per cent of the
+    series' values don't exceed, found exactly from counts per distinct value.
+    """
+    by_value = Window.partitionBy(*SERIES_KEY).orderBy("value")
+    counts = series.groupBy(*SERIES_KEY, "value").agg(F.count(F.lit(1)).alias("n"))
+    upto = counts.withColumns({
+        "upto": F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, 0)),
+        "total": F.sum("n").over(Window.partitionBy(*SERIES_KEY))})
+    thresholds = (upto.where(F.col("upto") * 100 >= F.col("total") * share_pct)
+                  .groupBy(*SERIES_KEY).agg(F.min("value").alias("threshold")))
+    day = utc_date("ts")
+    out = (series.join(thresholds, SERIES_KEY)
+           .groupBy(*SERIES_KEY, F.month(day).alias("month"), F.dayofmonth(day).alias("day"), "threshold")
+           .agg(F.count_distinct(F.year(day)).alias("years"), F.count(F.lit(1)).alias("hours"),
+                F.count_if(F.col("value") > F.col("threshold")).alias("extreme_hours"),
+                F.avg("value").alias("mean_value")))
+    return out.select(*SERIES_KEY, "month", "day", "threshold", "years", "hours", "extreme_hours",
+                      (F.col("extreme_hours") * 100.0 / F.col("hours")).alias("probability_pct"), "mean_value")
 
 
 def missing_dates(obs: DataFrame, keys: tuple = ("site_id",)) -> DataFrame:

@@ -13,6 +13,7 @@ CANDIDATES = [
     ("bare_fence", r"(?s)```\s*(\{.*\})\s*```"),
     ("braces", r"(?s)(\{.*\})"),
 ]
+RISK_LEVELS = ["low", "medium", "high", "very_high"]
 
 
 def _parsed_object(candidate: Column) -> Column:
@@ -27,7 +28,8 @@ def _member(members: Column, name: str, json_type: str, spark_type: str) -> Colu
     return F.when(F.schema_of_variant(m) == json_type, F.try_variant_get(m, "$", spark_type))
 
 
-def extract_json(replies: DataFrame, text_col: str = "text") -> DataFrame:
+def extract_json(replies: DataFrame, text_col: str = "text", *keep: str) -> DataFrame:
+    """The verdict in each reply; columns named in ``keep`` are passed on."""
     text = F.col(text_col)
     df = replies
     for name, pattern in CANDIDATES:
@@ -46,4 +48,26 @@ def extract_json(replies: DataFrame, text_col: str = "text") -> DataFrame:
         _member(F.col("_obj"), "risk_level", "STRING", "string").alias("risk_level"),
         _member(F.col("_obj"), "recommendation", "STRING", "string").alias("recommendation"),
         keys.alias("keys"),
-        F.when(parse_error, text).alias("summary"))
+        F.when(parse_error, text).alias("summary"), *keep)
+
+
+def audit_verdicts(replies: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Each reply's verdict beside the rules' verdict on the same request.
+
+    ``assessments`` has one row per ``request_id``. A reply that repeats counts once.
+    ``risk_gap`` is the reply's risk level minus the rules'.
+    """
+    verdicts = extract_json(replies.dropDuplicates(["response_id"]), "text", "request_id")
+    rules = assessments.select("request_id", F.col("suitable").alias("rule_suitable"),
+                               F.col("risk_level").alias("rule_risk"))
+    model, rule = F.col("suitable"), F.col("rule_suitable")
+    outcome = (F.when(model.isNull(), "no_verdict").when(rule.isNull(), "not_judged").when(model == rule, "agree")
+               .when(model, "unsafe_miss").otherwise("overcautious"))
+
+    def level(name: str) -> Column:
+        return F.nullif(F.array_position(F.lit(RISK_LEVELS), F.col(name)), F.lit(0)).cast("int")
+
+    return verdicts.join(rules, "request_id", "left").select(
+        "response_id", "request_id", model.alias("model_suitable"), "rule_suitable",
+        F.col("risk_level").alias("model_risk"), "rule_risk", outcome.alias("outcome"),
+        (level("risk_level") - level("rule_risk")).alias("risk_gap"))

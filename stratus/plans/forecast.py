@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from stratus.functions.calendar import unix_hours
 from stratus.operators import forecasting as fc
 from stratus.operators import observations as ob
 from stratus.operators import regression as rg
 from stratus.operators.reports import forecast_calendar
-from stratus.plans.ingest import DATABASE
-from stratus.schemas import FORECAST_COLUMNS, HORIZON_HOURS
+from stratus.plans.ingest import DATABASE, fetched_codes
+from stratus.schemas import FORECAST_COLUMNS, HORIZON_HOURS, SERIES_KEY
 from stratus.session import job_dir, use_utc
+from stratus.sources import payloads as pl
 from stratus.sources import sinks
-from stratus.sources.tables import read_table
+from stratus.sources.stored import store
+from stratus.sources.tables import Tables, read_table
+
+LEVELS = (0.5, 0.8, 0.9, 0.95, 0.99)
 
 
 def _training(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,9 +40,9 @@ def ar1_residual_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.ar1_residual_forecast(regularize_series(spark, base_dir))
 
 
-def _stored_models(spark: SparkSession, base_dir: str) -> DataFrame:
+def _stored_models(spark: SparkSession, base_dir: str, training: DataFrame | None = None) -> DataFrame:
     """Fit every series and store the model table; returns it read back from storage."""
-    models = fc.fit_models(regularize_series(spark, base_dir))
+    models = fc.fit_models(fc.regularize_series(_training(spark, base_dir) if training is None else training))
     out = job_dir(spark, "train_forecasters", base_dir)
     sinks.publish_table(spark, models, f"{out}/models", f"{DATABASE}.forecast_models")
     return spark.table(f"{DATABASE}.forecast_models")
@@ -64,7 +72,10 @@ def evaluate_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_unified_forecast(spark: SparkSession, base_dir: str,
                              horizon: int = HORIZON_HOURS) -> DataFrame:
     """Forecast every series ``horizon`` hours ahead into the date-partitioned serving table."""
-    models = _stored_models(spark, base_dir)
+    return _publish(spark, base_dir, _stored_models(spark, base_dir), horizon)
+
+
+def _publish(spark: SparkSession, base_dir: str, models: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
     steps = fc.forecast_models(models, horizon).select(*FORECAST_COLUMNS)
     out = job_dir(spark, "publish_unified_forecast", base_dir)
     table = f"{DATABASE}.unified_forecast"
@@ -80,6 +91,65 @@ def publish_unified_forecast(spark: SparkSession, base_dir: str,
     return published
 
 
+def monthly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge landed documents into the observations, refit every series, publish the forecast."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    out = job_dir(spark, "monthly_refresh", base_dir)
+    docs = pl.parse_documents(t.point_payloads, "hourly")
+    pl.quarantine(docs).write.parquet(sinks.new_version_path(f"{out}/quarantine"))
+    merged = ob.merge_landed(t.weather_obs, pl.landed_observations(docs, fetched_codes(t.param_codes)))
+    table = f"{DATABASE}.refreshed_observations"
+    sinks.publish_table(spark, merged, f"{out}/table", table)
+    values = ob.long_values(spark.table(table).where(F.col("ts") >= F.to_timestamp(F.lit(ob.TRAINED_SINCE))), "from_document")
+    published = _publish(spark, base_dir, _stored_models(spark, base_dir, values))
+    hour = unix_hours("ts")
+    hours = values.groupBy(*SERIES_KEY).agg(
+        F.count_distinct(hour).alias("trained_hours"),
+        F.count_distinct(F.when(F.col("from_document"), hour)).alias("landed_hours"))
+    return published.join(hours, SERIES_KEY).select(
+        *SERIES_KEY, "forecast_timestamp", "forecast_value", "standard_error", "prediction_interval_lower",
+        "prediction_interval_upper", "confidence_level", "trained_hours", "landed_hours")
+
+
+def forecast_at_levels(spark: SparkSession, base_dir: str, levels: Sequence[float] = LEVELS) -> DataFrame:
+    """Every series' forecast with bounds at several levels."""
+    return fc.forecast_at_levels(_stored_models(spark, base_dir), levels)
+
+
+def extreme_weather_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of unusually high hours per place, parameter and day of the year."""
+    return ob.extreme_weather_odds(_training(spark, base_dir))
+
+
+def backtest_point_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit and store the point regressors without the last two weeks, then score those with the stored models."""
+    features = rg.feature_rows(_training(spark, base_dir))
+    cut = features.select(F.max("ts_unix") - HORIZON_HOURS * 3600).scalar()
+    rows = features.withColumn("held_out", F.col("ts_unix") > cut)
+    held = F.col("held_out")
+    counts = (rows.groupBy("parameter").agg(
+        F.count_if(~held).alias("train_rows"), F.count_if(held).alias("holdout_rows"),
+        F.avg(F.when(~held, F.col("value"))).alias("mean")).where("train_rows > 0 AND holdout_rows > 0"))
+    parameters = [r["parameter"] for r in counts.select("parameter").collect()]  # six at most
+    schema = "parameter string, train_rows bigint, holdout_rows bigint, rmse double, mean_rmse double"
+    if not parameters:
+        return spark.createDataFrame([], schema)
+    folder = sinks.new_version_path(f"{job_dir(spark, 'backtest_point_models', base_dir)}/models")
+    rg.store_models(rg.fit_regressors(rows.where(~held), parameters), folder)
+    scored = [model.transform(rows.where(held & (F.col("parameter") == p))).select("parameter", "value", "prediction")
+              for p, model in rg.load_models(folder, parameters).items()]
+
+    def rmse(guess: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("value") - F.col(guess), 2)))
+
+    errors = store(reduce(DataFrame.union, scored).join(F.broadcast(counts), "parameter")
+                   .groupBy("parameter", "train_rows", "holdout_rows")
+                   .agg(rmse("prediction").alias("rmse"), rmse("mean").alias("mean_rmse")), "point-errors")
+    features.unpersist()
+    return errors
+
+
 def holdout_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.holdout_backtest(_training(spark, base_dir))
 
@@ -220,3 +290,12 @@ WITH t AS (SELECT max(ts) AS t FROM weather_obs),
 locs AS (SELECT DISTINCT lat, lon FROM weather_obs)
 SELECT lat, lon, t + to_hours(CAST(h AS BIGINT)) AS forecast_timestamp, CAST(h AS INTEGER) AS lead
 FROM locs, t, generate_series(1, 336) g(h)"""
+
+EXTREME_WEATHER_ODDS_SQL = f"""
+WITH {TRAINING_CTE},
+t AS (SELECT lat, lon, parameter, quantile_disc(value, 0.9) AS threshold FROM train GROUP BY 1, 2, 3)
+SELECT lat, lon, parameter, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day, threshold,
+       count(DISTINCT year(ts)) AS years, count(*) AS hours,
+       count(*) FILTER (WHERE value > threshold) AS extreme_hours,
+       100.0 * count(*) FILTER (WHERE value > threshold) / count(*) AS probability_pct, avg(value) AS mean_value
+FROM train JOIN t USING (lat, lon, parameter) GROUP BY 1, 2, 3, 4, 5, 6"""

@@ -20,7 +20,7 @@ from stratus.sources.tables import WEATHER_TABLES, Tables, read_table
 DATABASE = "weather"
 
 
-def _codes(param_codes: DataFrame) -> list[tuple[str, str]]:
+def fetched_codes(param_codes: DataFrame) -> list[tuple[str, str]]:
     """(code, column) of the fetched codes, in catalog order.
 
     The catalog is read once, to shape the output columns.
@@ -36,7 +36,7 @@ def ingest_point_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly documents -> wide observations, bad documents quarantined, then loaded."""
     use_utc(spark)
     t = Tables(spark, base_dir)
-    wide, bad = pl.ingest_hourly(t.point_payloads, _codes(t.param_codes))
+    wide, bad = pl.ingest_hourly(t.point_payloads, fetched_codes(t.param_codes))
     out = job_dir(spark, "ingest_point_payloads", base_dir)
     bad.write.mode("errorifexists").parquet(sinks.new_version_path(f"{out}/quarantine"))
     files = sinks.write_observations(wide, sinks.new_version_path(f"{out}/files"))
@@ -86,9 +86,19 @@ def load_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return loaded
 
 
-def load_observations_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    load_observations(spark, base_dir)
-    return sinks.table_report(spark, f"{DATABASE}.observations")
+def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the observations, then report on what the table holds."""
+    return sinks.load_report(load_observations(spark, base_dir))
+
+
+def combine_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All landed hourly documents as one table, stored by location and hour."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    rows = pl.combine_locations(t.point_payloads, fetched_codes(t.param_codes)).orderBy("location_name", "ts")
+    table = f"{DATABASE}.combined_locations"
+    sinks.publish_table(spark, rows, f"{job_dir(spark, 'combine_locations', base_dir)}/table", table)
+    return spark.table(table)
 
 
 def current_observations(spark: SparkSession, base_dir: str) -> DataFrame:

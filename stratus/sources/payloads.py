@@ -7,10 +7,10 @@ overlapping documents are resolved by one partial aggregate per output key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from stratus.functions.json import whole_json
-from stratus.schemas import PARAMETERS
+from stratus.schemas import MEASURE_COLUMNS, PARAMETERS
 
 BODY_SCHEMA = "properties struct<parameter: map<string, map<string, string>>>"
 
@@ -69,6 +69,33 @@ def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataF
     return out.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values])
 
 
+def combine_locations(payloads: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
+    """Every hour of every good document, columns matched by name.
+
+    A measure that a document lacks is null in its rows. Overlapping documents all
+    keep their rows; a document that landed twice counts once.
+    """
+    rows = hourly_rows(parse_documents(payloads, "hourly").dropDuplicates(["payload_id"]), codes)
+    return rows.select("payload_id", "location_name", "lat", "lon", "ts", *measures(codes))
+
+
+def measures(codes: list[tuple[str, str]]) -> list[Column]:
+    """All measure columns; those without a fetched code are null."""
+    fetched = {column for _, column in codes}
+    return [F.col(c) if c in fetched else F.lit(None).cast("double").alias(c) for c in MEASURE_COLUMNS]
+
+
+def landed_observations(docs: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
+    """Rows of parsed hourly documents in the layout of stored observations.
+
+    The request time of a row's document stands as its ``fetched_at``.
+    """
+    rows = latest_per_key(hourly_rows(docs, codes), ["site_id", "ts"],
+                          ["location_name", "lat", "lon", "requested_at", *[c for _, c in codes]])
+    return rows.select("site_id", "location_name", "lat", "lon", "ts", *measures(codes),
+                       F.col("requested_at").alias("fetched_at"))
+
+
 def ingest_hourly(payloads: DataFrame, codes: list[tuple[str, str]] | None = None
                   ) -> tuple[DataFrame, DataFrame]:
     """(wide observations per site and hour, quarantined documents)."""

@@ -79,10 +79,27 @@ def load_table(spark: SparkSession, path: str, table: str, schema: T.StructType,
     return spark.table(table)
 
 
-def table_report(spark: SparkSession, table: str) -> DataFrame:
-    """Row count, stored size and each column's name and type for a loaded table."""
-    df = spark.table(table)
-    return describe(df, table.split(".")[-1])
+def load_report(df: DataFrame) -> DataFrame:
+    """One row per column of a loaded table: type, missing and invalid values, and the table's size.
+
+    Only measures have invalid values, which are NaN or a sentinel of -900 or less.
+    All counts come from one pass.
+    """
+    counts = [F.count(F.lit(1)).alias("row_count")]
+    rows = []
+    for i, field in enumerate(df.schema.fields):
+        c = F.col(field.name)
+        counts.append(F.count_if(c.isNull()).alias(f"null_{i}"))
+        invalid = F.lit(None).cast("bigint")
+        if field.name in MEASURE_COLUMNS:
+            counts.append(F.count_if(F.isnan(c) | (c <= -900)).alias(f"invalid_{i}"))
+            invalid = F.col(f"invalid_{i}")
+        rows.append(F.struct(
+            F.lit(i + 1).alias("position"), F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"), F.col("row_count"),
+            F.col(f"null_{i}").alias("null_count"), invalid.alias("invalid_count")))
+    return df.agg(*counts).select(F.inline(F.array(*rows))).withColumn(
+        "size_bytes", F.lit(stored_size(df)).cast("bigint"))
 
 
 def describe(df: DataFrame, name: str) -> DataFrame:
