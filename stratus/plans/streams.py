@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.plans.ingest import _codes
+from stratus.plans.ingest import fetched_codes
 from stratus.session import job_dir, use_utc
 from stratus.sources.tables import Tables, table_path
 from stratus.streaming import payload_stream, request_stream
@@ -24,7 +24,7 @@ def stream_ingest_payloads(spark: SparkSession, base_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest every landed payload file, resuming from the last committed batch."""
     use_utc(spark)
-    codes = _codes(Tables(spark, base_dir).param_codes)
+    codes = fetched_codes(Tables(spark, base_dir).param_codes)
     out = f"{job_dir(spark, 'stream_ingest_payloads', base_dir)}/log"
     folder, pattern = _landing(spark, base_dir, "point_payloads")
     q = payload_stream.start_payload_stream(spark, folder, out, codes, file_glob=pattern,
