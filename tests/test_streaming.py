@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from stratus.plans import activity, ingest
-from stratus.plans.ingest import _codes
+from stratus.plans.ingest import fetched_codes
 from stratus.sources.tables import read_table
 from stratus.streaming import payload_stream, request_stream
 from tests.conftest import data_dir
@@ -26,7 +26,7 @@ def test_payload_stream_survives_restart(spark):
     landing = os.path.join(work, "landing")
     os.makedirs(landing)
     files = _land_in_parts(spark, "point_payloads", base, 3, work)
-    codes = _codes(read_table(spark, base, "param_codes"))
+    codes = fetched_codes(read_table(spark, base, "param_codes"))
     out = os.path.join(work, "out")
     half = len(files) // 2
     for f in files[:half]:
