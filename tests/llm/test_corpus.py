@@ -95,6 +95,20 @@ def test_main_text(spark):
     assert all(got[10 + i][0] == f"Text {i} a\nText {i} b" for i in range(5))
 
 
+def test_main_text_of_pages_named_after_their_layout(spark):
+    pages = [
+        '<body class="single has-sidebar"><div class="site-header">No</div><article class="post comments-open"><p>Text</p></article></body>',
+        '<body class="sidebar"><div class="content no-comments"><p>Text</p></div><div class="sidebar">No</div></body>',
+        '<div id="header"><main class="search"><p>Text</p></main></div>',
+        '<div class="share"><article><p>Text</p></article></div><p>No</p>',
+        '<head><title>No</title><body><p>Text</p><div class="comment-list"><article>No</article></div></body>',
+    ]
+    rows = [(10 * k + i, f"http://{k}.example/{i}", page.replace("Text", f"Text {i}"))
+            for k, page in enumerate(pages) for i in range(4)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {x["page_id"]: x["text"] for x in got} == {i: f"Text {i % 10}" for i, _, _ in rows}
+
+
 def test_mixture_gives_shortages_to_siblings_first(spark):
     rows = [(i, "w " * 10, d, s) for d, s, start, n in (("a", "x", 0, 10), ("a", "y", 1000, 400), ("b", "z", 5000, 400))
             for i in range(start, start + n)]
