@@ -10,7 +10,9 @@ the more so the fewer documents it has. Bayes' rule combines them.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,8 @@ from stratus.sources.tables import read_table
 
 BUCKETS = 1 << 15
 SAMPLE_PER_LANGUAGE = 1000
-MAX_LANGUAGES = 200
+# Counted for every trigram besides those found in a language.
+UNSEEN = 0.1
 # Trigrams overlap and repeat, so a text counts as this many at most.
 EFFECTIVE_TRIGRAMS = 60
 SMOOTHING = 20.0
@@ -46,50 +49,75 @@ def trigrams(text: str | None) -> np.ndarray:
     return ((mixed * np.uint32(2654435761)) >> np.uint32(17)).astype(np.int64)
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    totals: dict[str, np.ndarray] = {}
-    for batch in batches:
-        for language, text in zip(batch["language"], batch["text"]):
-            total = totals.setdefault(language, np.zeros(BUCKETS))
-            # One long text must not outweigh the others.
-            found = np.bincount(trigrams(text), minlength=BUCKETS)
-            total += found / max(1.0, found.sum() / 1000)
-    for language, total in totals.items():
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"language": language, "bucket": used, "n": total[used]})
+class Trigrams(NamedTuple):
+    """Log probabilities of trigrams per language, stored for the pairs that occur.
+
+    The languages of a bucket, and how much likelier it is there than an unseen one,
+    stand from its start to the next bucket's.
+    """
+
+    unseen: np.ndarray
+    starts: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+
+    def score(self, found: np.ndarray) -> np.ndarray:
+        """The log likelihood of the trigrams ``found`` in each language."""
+        counts = np.bincount(found, minlength=1)
+        used = np.flatnonzero(counts)
+        sizes = self.starts[used + 1] - self.starts[used]
+        places = np.arange(sizes.sum()) + np.repeat(self.starts[used] - (np.cumsum(sizes) - sizes), sizes)
+        return len(found) * self.unseen + np.bincount(
+            self.languages[places], self.gains[places] * np.repeat(counts[used], sizes), len(self.unseen))
+
+
+def _count(languages: list[str]) -> Callable:
+    numbers = {language: k for k, language in enumerate(languages)}
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys, weights = [np.empty(0, np.int64)], [np.empty(0)]
+            for language, text in zip(batch["language"], batch["text"]):
+                found = trigrams(text)
+                keys.append(numbers[language] * BUCKETS + found)
+                # One long text must not outweigh the others.
+                weights.append(np.full(len(found), 1 / max(1.0, len(found) / 1000)))
+            used, places = np.unique(np.concatenate(keys), return_inverse=True)
+            yield pd.DataFrame({"language": used // BUCKETS, "bucket": used % BUCKETS,
+                                "n": np.bincount(places, np.concatenate(weights), len(used))})
+    return count
 
 
-def fit_trigrams(texts: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
-    """Log probabilities of trigrams per language, from (``language``, ``text``) rows.
+def fit_trigrams(texts: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], Trigrams | None]:
+    """The languages of (``language``, ``text``) rows, and the model of their trigrams.
 
-    The fit uses at most about ``sample`` rows of each language, chosen by a hash,
-    and at most ``MAX_LANGUAGES`` languages, the most frequent ones.
+    The fit uses at most about ``sample`` rows of each language, chosen by a hash.
     """
-    sizes = (texts.where("language IS NOT NULL").groupBy("language").count()
-             .orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES).collect())
+    sizes = {r["language"]: r["count"] for r in
+             texts.where("language IS NOT NULL").groupBy("language").count().collect()}
     if not sizes:
-        return [], np.zeros((0, BUCKETS))
-    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r["language"], min(1.0, sample / r["count"]))])
+        return [], None
+    languages = sorted(sizes)
+    shares = F.from_json(F.lit(json.dumps({x: min(1.0, sample / n) for x, n in sizes.items()})), "map<string,double>")
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     counts = (texts.where(chance < F.try_element_at(shares, F.col("language")))
-              .mapInPandas(_count, "language string, bucket long, n double")
-              .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(counts["language"].unique())
-    table = np.full((len(languages), BUCKETS), 0.1)
-    table[np.searchsorted(languages, counts["language"]), counts["bucket"]] += counts["n"]
-    return languages, np.log(table / table.sum(axis=1, keepdims=True))
+              .mapInPandas(_count(languages), "language int, bucket int, n double")
+              .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas().sort_values(["bucket", "language"]))
+    # Languages that no text with letters is in can't be told.
+    written, numbers = np.unique(counts["language"], return_inverse=True)
+    total = np.bincount(numbers, counts["n"], len(written)) + UNSEEN * BUCKETS
+    return [languages[k] for k in written], Trigrams(
+        np.log(UNSEEN / total), np.searchsorted(counts["bucket"], np.arange(BUCKETS + 1)),
+        numbers, np.log1p(counts["n"].to_numpy() / UNSEEN))
 
 
-def _likelihood(table: np.ndarray) -> Callable:
+def _likelihood(model: Trigrams) -> Callable:
     def likelihood(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch.pop("text"):
                 found = trigrams(text)
-                counts = np.bincount(found, minlength=1)
-                used = np.flatnonzero(counts)
-                scores = table[:, used] @ counts[used] if len(found) else np.zeros(len(table))
-                rows.append(scores * min(1.0, EFFECTIVE_TRIGRAMS / max(len(found), 1)))
+                rows.append(model.score(found) * min(1.0, EFFECTIVE_TRIGRAMS / max(len(found), 1)))
             yield batch.assign(likelihood=rows)
     return likelihood
 
@@ -101,7 +129,8 @@ def identify_languages(docs: DataFrame, id_column: str = "doc_id", text_column:
     """One row per document: its most probable language.
 
     ``declared`` is the language that the markup or the record names; it also
-    labels the rows that the trigram model is fitted on. ``host``, its ``parent``
+    labels the rows that the trigram model is fitted on. Only its primary language
+    counts, so en-US and en_gb are both en. ``host``, its ``parent``
     domain and the address ``suffix`` are optional. Returns the id, ``declared``,
     ``text_language`` (by text alone, null without letters), ``language``,
     ``probability`` and ``accepted``. A document is rejected when it has no letters
@@ -112,12 +141,14 @@ def identify_languages(docs: DataFrame, id_column: str = "doc_id", text_column:
     given = {"declared": declared, "host": host, "parent": parent, "suffix": suffix}
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), *[
         F.nullif(F.lower(F.trim(none if c is None else c)), F.lit("")).alias(k) for k, c in given.items()])
-    languages, table = fit_trigrams(rows.select(F.col("declared").alias("language"), "text"), sample)
+    # Private names such as x-klingon keep their prefix.
+    rows = rows.withColumn("declared", F.nullif(F.regexp_extract("declared", r"^((?:[ix][-_])?[^-_\s.,;:@/]+)", 1), F.lit("")))
+    languages, model = fit_trigrams(rows.select(F.col("declared").alias("language"), "text"), sample)
     if not languages:
         return rows.select(F.col("id").alias(id_column), "declared", none.alias("text_language"),
                            none.alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
     n = len(languages)
-    scored = rows.mapInPandas(_likelihood(table), (
+    scored = rows.mapInPandas(_likelihood(model), (
         "id " + dict(rows.dtypes)["id"] + ", declared string, host string, parent string, suffix string, likelihood array<double>"))
     best = F.array_position("likelihood", F.array_max("likelihood")).cast("int") - 1
     scored = store(scored.withColumn("best", F.when(F.array_min("likelihood") < 0, best)), "likelihoods")

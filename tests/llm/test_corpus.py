@@ -35,6 +35,22 @@ def test_languages(spark):
     assert identify_document_languages(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
 
 
+def test_rare_languages_among_many(spark):
+    rows = []
+    for k in range(240):
+        r = random.Random(k)
+        syllables = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(8)]
+        name = "q" + chr(97 + k // 26) + chr(97 + k % 26)
+        for n in range(3 if k < 210 else 2):
+            words = " ".join("".join(r.choices(syllables, k=2)) for _ in range(40))
+            rows.append((10 * k + n, words, name + ["", "-US", "_gb"][n], None))
+    got = identify_document_languages(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(got) == len(rows)
+    names = {i: lang[:3] for i, _, lang, _ in rows}
+    assert all(x["language"] == x["text_language"] == names[x["doc_id"]] and x["accepted"] for x in got)
+
+
 def test_page_languages_use_the_host_where_text_is_thin(spark):
     r = random.Random(2)
     rows = [(i, f"http://www.{x}.example.{x}/p{i}", f'<html lang="{x}"><body><p>{text(r, x, 30)}</p></body></html>')
