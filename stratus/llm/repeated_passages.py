@@ -61,24 +61,27 @@ def cut_sentences(text: str, cuts: CutWords) -> list[tuple[str, int]]:
     return found
 
 
-def spans(parts: list[tuple[str, int]], sentences: int, words: int) -> list[tuple[int, int]]:
-    """For each sentence in turn, the end and the hash of the shortest run from it that is long enough.
+def spans(parts: list[tuple[str, int]], sentences: int, words: int) -> list[tuple[int, int, int]]:
+    """Start, end and hash of the runs that are long enough and no longer than needed.
 
-    Sentences near the end of the text, from which no run is, come last and are left out.
+    These are, for each sentence, the shortest run that starts with it and the
+    shortest that ends with it, so a repeated passage is covered up to both its ends.
+    In order of their ends, each run once.
     """
     bare = [part.strip() for part, _ in parts]
-    found = []
-    end = held = 0
-    for start, (_, size) in enumerate(parts):
-        while end < len(parts) and (held < words or end - start < sentences):
-            held += parts[end][1]
-            end += 1
-        if held < words or end - start < sentences:
-            break
-        digest = xxhash.xxh3_64_intdigest("\n".join(bare[start:end]).encode("utf-8", "replace"))
-        found.append((end, digest - (1 << 63)))
-        held -= size
-    return found
+    places = set()
+    start = held = 0
+    for end, (_, size) in enumerate(parts, 1):
+        held += size
+        # Longer ones first; the last is the shortest to this end, unless an earlier end had it.
+        while end - start >= sentences and held >= words:
+            places.add((end, start))
+            held -= parts[start][1]
+            start += 1
+        if start:
+            places.add((end, start - 1))
+    return [(start, end, xxhash.xxh3_64_intdigest("\n".join(bare[start:end]).encode("utf-8", "replace")) - (1 << 63))
+            for end, start in sorted(places)]
 
 
 def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS,
@@ -98,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, words:
     @F.pandas_udf("array<long>")
     def find_spans(texts: pd.Series) -> pd.Series:
         cuts = CutWords()
-        return pd.Series([list({span for _, span in spans(cut_sentences(t, cuts), sentences, words)}) for t in texts],
+        return pd.Series([list({span for *_, span in spans(cut_sentences(t, cuts), sentences, words)}) for t in texts],
                          dtype=object)
 
     @F.pandas_udf("n_sentences int, n_removed int, text string")
@@ -109,7 +112,7 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, words:
             parts = cut_sentences(text, cuts)
             known = set() if known is None else set(known)
             removed = set()
-            for start, (end, span) in enumerate(spans(parts, sentences, words)):
+            for start, end, span in spans(parts, sentences, words):
                 if span in known:
                     removed.update(range(start, end))
                 known.add(span)

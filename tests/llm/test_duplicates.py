@@ -145,6 +145,14 @@ def test_repeated_passages(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_passages_that_end_in_short_sentences(spark):
+    words = iter(prose(11, 60))
+    passage = " ".join(" ".join(next(words) for _ in range(n)) + "." for n in (3, 2, 12, 6, 6, 6, 1))
+    docs = [(1, f"First one. {passage} Last."), (2, f"Other. {passage} More."), (3, passage)]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(frame(spark, docs)).collect()}
+    assert got == {1: docs[0][1], 2: "Other. More.", 3: ""}
+
+
 def test_passages_without_sentence_ends(spark):
     passage = " ".join(prose(7, 60))
     own = {i: " ".join(prose(700 + i, 40)) for i in range(1, 5)}
