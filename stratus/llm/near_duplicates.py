@@ -8,6 +8,11 @@ where thousands do the order goes by the deeper ones. Every region also has a
 hub, the document most like all others, with which each of them is compared.
 Candidates therefore grow with the documents and not with the pairs of a group,
 and full shingle sets confirm every link.
+
+Where many documents share most of their text, as forms and licences do, that
+text fills the labels, and the order says little about the rest. Documents with a
+hub are therefore signed again without the shingles they share with it, and sorted
+by each value of that signature.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ SIMILARITY = 75
 TREES = 12
 DEPTH = 6
 HASHES = TREES * DEPTH
+# Values that the orders without the shared text go by.
+OWN_DEPTH = 3
 # Five standard deviations of the estimate below the similarity sought.
 LEAST_ESTIMATE = 0.5
 CACHED_WORDS = 500_000
@@ -139,31 +146,62 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep pairs whose full shingle sets are alike enough."""
+    """Whether the full shingle sets of pairs are alike enough, and signatures of what only one has."""
     hashes, last, known = WordHashes(), None, None
     for batch in batches:
-        kept = []
-        for a, one, other in zip(batch["a"], batch["text_a"], batch["text_b"]):
+        linked, signed = [], []
+        for a, b, own, one, other in zip(*(batch[x] for x in ("a", "b", "own", "text_a", "text_b"))):
             if a != last:
                 last, known = a, shingles(one, hashes)
             found = shingles(other, hashes)
-            common = len(np.intersect1d(known, found, assume_unique=True))
-            kept.append(100 * common >= SIMILARITY * (len(known) + len(found) - common))
-        yield batch.loc[np.array(kept, bool), ["a", "b"]]
+            common = np.intersect1d(known, found, assume_unique=True)
+            linked.append(100 * len(common) >= SIMILARITY * (len(known) + len(found) - len(common)))
+            rests = [(i, np.setdiff1d(x, common, assume_unique=True)) for i, x in ((a, known), (b, found)) if i in own]
+            signed.append([{"id": i, "labels": signature(x).tobytes()} for i, x in rests if len(x)])
+        yield batch[["a", "b"]].assign(linked=np.array(linked, bool), signed=pd.Series(signed, batch.index, object))
 
 
-def confirm_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose documents share enough of their shingles.
+def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with ``linked``: whether the documents share enough of their shingles.
 
-    Texts and pairs both grow with the corpus, so they are always dealt by id and
-    neither is broadcast, however small a run may be.
+    ``own`` lists the ids among the two that are to be signed without the shingles
+    that both have; ``signed`` has these signatures. Texts and pairs both grow with
+    the corpus, so they are always dealt by id and neither is broadcast, however
+    small a run may be.
     """
     pairs = pairs.hint("merge")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
     texts = texts.join(involved, "id", "left_semi")
     both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
-    return both.select("a", "b", "text_a", "text_b").mapInPandas(_confirm, "a long, b long")
+    return both.select("a", "b", "own", "text_a", "text_b").mapInPandas(
+        _confirm, "a long, b long, linked boolean, signed array<struct<id long, labels binary>>")
+
+
+def _own_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs within two rows that share the first value, among rows sorted by order and label."""
+    carried = None
+    for batch in batches:
+        if carried is not None:
+            batch = pd.concat([carried, batch], ignore_index=True)
+        ids, order = batch["id"].to_numpy(), batch["place"].to_numpy()
+        first = np.frombuffer(b"".join(batch["label"]), ">u4").reshape(len(batch), OWN_DEPTH)[:, 0]
+        pairs = [np.empty((0, 2), np.int64)]
+        for step in (1, 2):
+            near = np.flatnonzero((first[step:] == first[:-step]) & (order[step:] == order[:-step]))
+            pairs.append(np.column_stack([ids[near], ids[near + step]]))
+        pairs = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+        yield pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+        carried = batch.iloc[-2:]
+
+
+def own_links(signed: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of documents that are alike in what they don't share with their hubs."""
+    rows = signed.select("id", F.expr("concat(labels, labels)").alias("labels"),
+                         F.explode(F.sequence(F.lit(0), F.lit(HASHES - 1))).alias("place"))
+    ordered = (rows.select("place", F.expr(f"substring(labels, 1 + 4 * place, {4 * OWN_DEPTH})").alias("label"), "id")
+               .repartitionByRange("place", "label", "id").sortWithinPartitions("place", "label", "id"))
+    return ordered.mapInPandas(_own_neighbours, "a long, b long").where("a < b").distinct()
 
 
 def candidate_links(signed: DataFrame) -> DataFrame:
@@ -189,7 +227,8 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     rows; other columns are ignored.
 
     First every document's best candidate is confirmed, its region's hub where
-    it has one; then all candidates whose ends are still apart.
+    it has one; then all candidates whose ends are still apart, with those from the
+    orders without the text shared with hubs.
     """
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -198,16 +237,21 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     classes = store(signed.where("n_shingles > 0").groupBy("digest", "labels", "sketch")
                     .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "classes")
     pairs = store(candidate_links(classes), "candidates")
-    best = (pairs.groupBy("a").agg(F.max_by("b", F.struct("score", F.negative("b"))).alias("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = store(confirm_links(best, texts), "confirmed")
+    hub = F.when(F.col("score") >= 1 + LEAST_ESTIMATE, F.col("a"))
+    best = (pairs.groupBy("a").agg(F.max_by("b", F.struct("score", F.negative("b"))).alias("b"), F.max("score").alias("score"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), hub.alias("own"))
+            .groupBy("a", "b").agg(F.collect_set("own").alias("own")))
+    compared = store(compare_pairs(best, texts), "compared")
+    links = compared.where("linked").select("a", "b")
     groups = connected_components(links)
-    apart = (pairs.where("a < b")
+    more = own_links(compared.select(F.inline("signed")))
+    apart = (pairs.where("a < b").select("a", "b").union(more).distinct()
              .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
              .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    apart = store(apart.join(best, ["a", "b"], "left_anti"), "apart")
+    apart = store(apart.join(compared.select("a", "b"), ["a", "b"], "left_anti")
+                  .withColumn("own", F.array().cast("array<long>")), "apart")
     if not apart.isEmpty():
-        more = store(confirm_links(apart, texts), "confirmed")
+        more = store(compare_pairs(apart, texts).where("linked").select("a", "b"), "confirmed")
         if not more.isEmpty():
             groups = connected_components(links.union(more))
     members = (classes.where("copies > 1").select("digest", F.col("id").alias("first")))

@@ -88,6 +88,19 @@ def test_near_duplicates(spark, rows):
     assert kept.count() == len({root(i) for i in sets}) + 1
 
 
+def test_near_duplicates_among_documents_with_common_text(spark):
+    common = " ".join(prose(5, 400))
+    rows = []
+    for k in range(600):  # pairs that share a third of their own text; others stay below the least similarity
+        shared = prose(10_000 + k, 36)
+        rows += [(2 * k + n, " ".join([common, *shared, *prose(20_000 + 2 * k + n, 64)])) for n in (0, 1)]
+    sets = [shingles(t) for _, t in rows]
+    assert all(len(a & b) >= 0.75 * len(a | b) for a, b in zip(sets[::2], sets[1::2]))
+    assert all(len(sets[0] & x) < 0.75 * len(sets[0] | x) for x in sets[2:])
+    got = {r["doc_id"]: r["component_id"] for r in find_near_duplicates(frame(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert find_near_duplicates(frame(spark, [])).count() == 0
     assert find_near_duplicates(frame(spark, [(1, None), (2, "")])).where("kept").count() == 2
