@@ -10,9 +10,10 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def whole_json(text: Column) -> Column:
     """The text's JSON when it is one whole valid value, else null.
 
-    The value is read as a member of an object with a second member after it. That
-    one is missing when the text ends early, goes on or closes more than it opened.
+    The value is read as the first element of an array whose second is the text's own
+    hash. The hash is not the second of two when the text ends early, goes on, closes
+    more than it opened or holds several values, and no text can hold its own hash.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"after the value":true}'))
-    parsed = F.from_json(wrapped, "value string, `after the value` boolean", _STRICT)
-    return F.when(parsed["after the value"], parsed["value"])
+    end = F.md5(text)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<string>", _STRICT)
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == end), F.get(parsed, F.lit(0)))

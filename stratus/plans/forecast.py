@@ -13,7 +13,8 @@ from stratus.operators import observations as ob
 from stratus.operators import regression as rg
 from stratus.operators.reports import forecast_calendar
 from stratus.plans.ingest import DATABASE, fetched_codes
-from stratus.schemas import FORECAST_COLUMNS, HORIZON_HOURS, SERIES_KEY
+from stratus.plans.registers import point_models, series_register
+from stratus.schemas import FORECAST_COLUMNS, HORIZON_HOURS, KEY_TO_COLUMN, MEASURE_COLUMNS, SERIES_KEY
 from stratus.session import job_dir, use_utc
 from stratus.sources import payloads as pl
 from stratus.sources import sinks
@@ -40,12 +41,9 @@ def ar1_residual_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.ar1_residual_forecast(regularize_series(spark, base_dir))
 
 
-def _stored_models(spark: SparkSession, base_dir: str, training: DataFrame | None = None) -> DataFrame:
-    """Fit every series and store the model table; returns it read back from storage."""
-    models = fc.fit_models(fc.regularize_series(_training(spark, base_dir) if training is None else training))
-    out = job_dir(spark, "train_forecasters", base_dir)
-    sinks.publish_table(spark, models, f"{out}/models", f"{DATABASE}.forecast_models")
-    return spark.table(f"{DATABASE}.forecast_models")
+def _stored_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model of every series, fitted only where the observations have changed."""
+    return series_register(spark, base_dir, _training(spark, base_dir))[0]
 
 
 def train_forecasters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,8 +55,7 @@ def train_forecasters(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted models: order, coefficients and forecast state per series."""
     return _stored_models(spark, base_dir).select(
-        "lat", "lon", "parameter", "status", "p", "d", "q", "c", "phi", "theta", "beta",
-        "shift", "annual", "variance", "interval_variance", "aic", "n_hours", "first_ts", "last_ts")
+        "lat", "lon", "parameter", "status", "p", "d", "q", "phi", "theta", "curves", "variance", "interval_variance", "aic", "n_hours", "first_ts", "last_ts")
 
 
 def evaluate_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,7 +99,8 @@ def monthly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     table = f"{DATABASE}.refreshed_observations"
     sinks.publish_table(spark, merged, f"{out}/table", table)
     values = ob.long_values(spark.table(table).where(F.col("ts") >= F.to_timestamp(F.lit(ob.TRAINED_SINCE))), "from_document")
-    published = _publish(spark, base_dir, _stored_models(spark, base_dir, values))
+    models, _ = series_register(spark, base_dir, values, "monthly")
+    published = _publish(spark, base_dir, models)
     hour = unix_hours("ts")
     hours = values.groupBy(*SERIES_KEY).agg(
         F.count_distinct(hour).alias("trained_hours"),
@@ -112,6 +110,17 @@ def monthly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         "prediction_interval_upper", "confidence_level", "trained_hours", "landed_hours")
 
 
+def refresh_changed_series(spark: SparkSession, base_dir: str, obs: DataFrame) -> DataFrame:
+    """Refit the series that changed since the last run over ``base_dir`` and publish all forecasts.
+
+    Series without a change keep their model, and so their forecast. Returns what changed.
+    """
+    use_utc(spark)
+    models, changes = series_register(spark, base_dir, ob.training_series(obs), "changed")
+    _publish(spark, base_dir, models)
+    return changes
+
+
 def forecast_at_levels(spark: SparkSession, base_dir: str, levels: Sequence[float] = LEVELS) -> DataFrame:
     """Every series' forecast with bounds at several levels."""
     return fc.forecast_at_levels(_stored_models(spark, base_dir), levels)
@@ -124,30 +133,29 @@ def extreme_weather_odds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def backtest_point_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit and store the point regressors without the last two weeks, then score those with the stored models."""
-    features = rg.feature_rows(_training(spark, base_dir))
-    cut = features.select(F.max("ts_unix") - HORIZON_HOURS * 3600).scalar()
-    rows = features.withColumn("held_out", F.col("ts_unix") > cut)
-    held = F.col("held_out")
-    counts = (rows.groupBy("parameter").agg(
-        F.count_if(~held).alias("train_rows"), F.count_if(held).alias("holdout_rows"),
-        F.avg(F.when(~held, F.col("value"))).alias("mean")).where("train_rows > 0 AND holdout_rows > 0"))
-    parameters = [r["parameter"] for r in counts.select("parameter").collect()]  # six at most
-    schema = "parameter string, train_rows bigint, holdout_rows bigint, rmse double, mean_rmse double"
+    rows = rg.feature_rows(_current(spark, base_dir))
+    cut = rows.where(F.coalesce(*MEASURE_COLUMNS).isNotNull()).select(F.max("ts_unix") - HORIZON_HOURS * 3600).scalar()
+    rows = store(rows.withColumn("held_out", F.col("ts_unix") > cut), "split-features")
+    fitted, held = rows.where("NOT held_out"), rows.where("held_out")
+    counts = rows.groupBy("held_out").agg(*[F.count(c).alias(c) for c in MEASURE_COLUMNS]).collect()  # two rows
+    parameters = [p for p, c in KEY_TO_COLUMN.items() if len(counts) == 2 and all(r[c] for r in counts)]
     if not parameters:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "parameter string, train_rows bigint, holdout_rows bigint, rmse double, mean_rmse double")
     folder = sinks.new_version_path(f"{job_dir(spark, 'backtest_point_models', base_dir)}/models")
-    rg.store_models(rg.fit_regressors(rows.where(~held), parameters), folder)
-    scored = [model.transform(rows.where(held & (F.col("parameter") == p))).select("parameter", "value", "prediction")
-              for p, model in rg.load_models(folder, parameters).items()]
+    rg.store_models(rg.fit_regressors(fitted, parameters), folder)
 
-    def rmse(guess: str) -> Column:
-        return F.sqrt(F.avg(F.pow(F.col("value") - F.col(guess), 2)))
+    def rmse(guess: Column) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("value") - guess, F.lit(2))))
 
-    errors = store(reduce(DataFrame.union, scored).join(F.broadcast(counts), "parameter")
-                   .groupBy("parameter", "train_rows", "holdout_rows")
-                   .agg(rmse("prediction").alias("rmse"), rmse("mean").alias("mean_rmse")), "point-errors")
-    features.unpersist()
-    return errors
+    scores = []
+    for p, model in rg.load_models(folder, parameters).items():
+        train = rg.labelled(fitted, p)
+        known = model.transform(rg.labelled(held, p)).withColumn("mean", train.select(F.avg("value")).scalar())
+        scores.append(known.agg(F.count(F.lit(1)).alias("holdout_rows"), rmse(F.col("prediction")).alias("rmse"),
+                                rmse(F.col("mean")).alias("mean_rmse"))
+                      .select(F.lit(p).alias("parameter"), train.select(F.count(F.lit(1))).scalar().alias("train_rows"),
+                              "holdout_rows", "rmse", "mean_rmse"))
+    return store(reduce(DataFrame.union, scores), "point-errors")
 
 
 def holdout_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,23 +167,21 @@ def future_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return ob.future_frame(read_table(spark, base_dir, "weather_obs"))
 
 
+def _current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current observations that models are trained on."""
+    use_utc(spark)
+    since = F.to_timestamp(F.lit(ob.TRAINED_SINCE))
+    return ob.current_observations(read_table(spark, base_dir, "weather_obs").where(F.col("ts") >= since))
+
+
 def fit_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the six point regressors; returns their training metrics."""
-    rows = rg.feature_rows(_training(spark, base_dir))
-    models = rg.fit_regressors(rows)
-    metrics = rg.regressor_metrics(models, rows)
-    out = job_dir(spark, "fit_regressor", base_dir)
-    path = sinks.new_version_path(f"{out}/metrics")
-    metrics.write.parquet(path)
-    rows.unpersist()
-    return spark.read.parquet(path)
+    """The six point regressors, fitted unless stored ones are up to date; returns their training metrics."""
+    return point_models(spark, base_dir, _current(spark, base_dir))[1]
 
 
 def predict_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the future frame with the point regressors; one table per parameter is written."""
-    rows = rg.feature_rows(_training(spark, base_dir))
-    models = rg.fit_regressors(rows)
-    rows.unpersist()
+    models, _ = point_models(spark, base_dir, _current(spark, base_dir))
     frame = future_frame(spark, base_dir)
     preds = forecast_calendar(rg.predict_points(models, frame))
     out = job_dir(spark, "predict_points", base_dir)

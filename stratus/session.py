@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -49,17 +49,31 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their outputs, quarantine tables and streaming progress below
     it, so every executor can reach them and they survive executor loss. Where
-    it is unset they use the warehouse folder, which a cluster shares as well.
+    it is unset they use the warehouse folder, unless that is a local folder of
+    each machine of a cluster.
     """
-    path = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir"))
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master) and re.match("file:|/", qualified(spark, path)):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return path.rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full path with its file system, the same from any working folder when it was absolute."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def source_tag(spark: SparkSession, source: str) -> str:
+    """A short name for one input folder."""
+    return hashlib.sha1(qualified(spark, source).encode()).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input folder."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/stratus/{job}/{tag}"
+    return f"{shared_dir(spark)}/stratus/{job}/{source_tag(spark, source)}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -47,24 +47,33 @@ def publish_table(spark: SparkSession, df: DataFrame, table_dir: str, table: str
     partitioned tables are served through a view over the version folder.
     Returns the version folder.
     """
-    database, name = table.split(".", 1)
     path = new_version_path(table_dir)
     writer = df.write.option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     schema = schema or df.schema
     if partition_by:
+        database, name = table.split(".", 1)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS "
                   f"SELECT {', '.join(f'`{c}`' for c in df.columns)} FROM parquet.`{path}`")
-    elif spark.catalog.tableExists(table):
+    else:
+        point_table(spark, path, table, schema)
+    return path
+
+
+def point_table(spark: SparkSession, path: str, table: str, schema: T.StructType, using: str = "parquet",
+                options: dict[str, str] | None = None) -> None:
+    """Make the files at ``path`` the content of ``table``, creating it when absent."""
+    database, name = table.split(".", 1)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE `{database}`.`{name}`")
     else:
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_ddl(schema)}) USING parquet "
-                  f"LOCATION '{path}'")
-    return path
+        settings = f"OPTIONS ({', '.join(f"'{k}' '{v}'" for k, v in options.items())})" if options else ""
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_ddl(schema)}) USING {using} {settings} LOCATION '{path}'")
 
 
 def load_table(spark: SparkSession, path: str, table: str, schema: T.StructType,

@@ -24,3 +24,10 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files or folders that a pattern matches, in order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])

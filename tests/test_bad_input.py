@@ -11,8 +11,7 @@ import pandas as pd
 import pytest
 from conftest import data_dir
 
-from stratus.operators import arima
-from stratus.operators.forecasting import ar1_residual_forecast
+from stratus.operators.forecasting import ar1_residual_forecast, fit_models
 from stratus.operators.replies import extract_json
 from stratus.operators.sizing import global_dense_rank
 from stratus.plans import ingest, streams
@@ -25,13 +24,13 @@ from stratus.sources.stored import new_folder
 def test_document_validity(spark):
     good = '{"properties": {"parameter": {"T2M": {"2025010100": "5.5", "2025010101": 6, "2025010102": "x"}}}}'
     bodies = {1: good, 2: good + " trailing", 3: good.replace('"', "'"), 4: good[:-3], 5: '{"messages": []}',
-              6: '{"properties": {"parameter": {}}}', 7: good + good, 8: ""}
+              6: '{"properties": {"parameter": {}}}', 7: good + good, 8: "", 9: good + ', "x": 1', 10: good + ", 1", 11: good + "], [1"}
     docs = spark.createDataFrame([(k, "hourly", b) for k, b in bodies.items()], "payload_id long, grain string, body string")
     got = {r["payload_id"]: r for r in payloads.parse_documents(docs, "hourly").collect()}
     assert got[1]["params"] == {"T2M": {"2025010100": 5.5, "2025010101": 6.0, "2025010102": None}}
     assert {k: r["reason"] for k, r in got.items()} == {
         1: None, 2: "invalid_json", 3: "invalid_json", 4: "invalid_json", 5: "no_parameters", 6: "empty_parameters",
-        7: "invalid_json", 8: "invalid_json"}
+        **dict.fromkeys(range(7, 12), "invalid_json")}
 
 
 def test_batch_of_bad_chunks(spark):
@@ -46,19 +45,20 @@ def test_batch_of_bad_chunks(spark):
 @pytest.mark.parametrize("value", [80.7, 0.1, 21.4, 3.0])
 def test_constant_series(spark, value):
     hours = np.arange(721)
-    assert arima.fit_series(hours, np.full(721, value))["status"] == "fallback_mean"
     regular = spark.createDataFrame(pd.DataFrame({
         "lat": 1.0, "lon": 2.0, "parameter": "wind", "ts": pd.Timestamp("2025-01-01") + pd.to_timedelta(hours, unit="h"),
         "value": value, "filled": False}))
+    assert fit_models(regular).first()["status"] == "fallback_mean"
     assert {r["phi"] for r in ar1_residual_forecast(regular).select("phi").collect()} == {0.0}
 
 
 def test_replies(spark):
-    texts = {1: '[{"a":1}] and [{"b":2}]', 2: '{"suitable": true, "suitable": false, "risk_level": 3}',
+    mixed = '{"suitable": true}, "tomorrow": {"suitable": false}'
+    texts = {5: mixed, 1: '[{"a":1}] and [{"b":2}]', 2: '{"suitable": true, "suitable": false, "risk_level": 3}',
              3: 'x {"risk_level": "low"} y {"a": 1}', 4: 'Say {"risk_level": "low", "o": {"p": [1]}} so.'}
     got = {r["response_id"]: r for r in extract_json(
         spark.createDataFrame(list(texts.items()), "response_id long, text string")).collect()}
-    assert got[1]["parse_error"] and got[3]["parse_error"]
+    assert got[1]["parse_error"] and got[3]["parse_error"] and got[5]["parse_error"]
     assert (got[2]["suitable"], got[2]["risk_level"], got[2]["keys"]) == (False, None, ["risk_level", "suitable"])
     assert (got[4]["risk_level"], got[4]["keys"]) == ("low", ["o", "risk_level"])
 

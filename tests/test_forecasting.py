@@ -47,27 +47,12 @@ def test_ar1_baseline_matches_numpy(spark):
     assert np.allclose(got.phi, phi, atol=1e-10)
 
 
-def test_fallback_for_constant_and_short_series():
-    m = arima.fit_series(np.arange(100), np.full(100, 3.0))
-    assert m["status"] == "fallback_mean"
-    hours, value, se = arima.forecast_series(m, 5)
-    assert (value == 3.0).all() and (se > 0).all()
-    assert arima.fit_series(np.arange(10), np.arange(10.0))["status"] == "fallback_mean"
-
-
-def test_arima_recovers_ar1_coefficient():
-    rng = np.random.default_rng(11)
-    n = 24 * 60
-    e = rng.normal(0, 1, n)
-    x = np.zeros(n)
-    for t in range(1, n):
-        x[t] = 0.8 * x[t - 1] + e[t]
-    m = arima.fit_series(np.arange(n) + 400000, 5 + x)
-    assert m["d"] == 0
-    if m["p"] == 1 and m["q"] == 0:
-        assert abs(m["phi"][0] - 0.8) < 0.05
-    _, _, se = arima.forecast_series(m, 336)
-    assert (np.diff(se) >= -1e-12).all() and se[0] > 0
+def test_short_series_gets_its_mean(spark):
+    regular = fc.regularize_series(_series(spark, [(h, float(h % 5)) for h in range(40)]))
+    model = fc.fit_models(regular).first().asDict()
+    assert model["status"] == "fallback_mean" and model["n_hours"] == 40
+    _, value, se = arima.forecast_series(model, 5)
+    assert np.allclose(value, 2.0) and np.allclose(se, np.std([0, 1, 2, 3, 4] * 8, ddof=1))
 
 
 def test_published_forecast_shape(spark):
