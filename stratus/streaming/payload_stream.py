@@ -1,17 +1,12 @@
 """Continuous hourly payload ingest.
 
 Landed documents are read as a file stream. Each micro-batch is parsed and
-flattened (the same operators as the batch ingest) and its rows are
-pre-reduced to one per (site, hour) within the batch; good rows and
-quarantined documents go to folders keyed by the batch id. Progress lives in
-the checkpoint, so a restart resumes at the first uncommitted batch and a
-replayed batch is written once.
-
-The observation table is the union of all committed batch rows reduced to
-the latest request per (site, hour). That reduction is a max, so it does not
-depend on arrival order or on how documents were split into batches, and a
-repeated payload changes nothing. Each batch adds only its own rows: the
-table is updated, never reloaded.
+flattened (the same operators as the batch ingest) and merged into the
+observation table: per site and hour, the latest request wins. The merge rewrites
+only the months and sites that the batch touches, so neither it nor reading
+slows down as batches add up. The winner doesn't depend on arrival order, and a
+batch that is replayed after a restart changes nothing. Quarantined documents go to
+folders keyed by the batch id; progress lives in the checkpoint.
 """
 
 from __future__ import annotations
@@ -20,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratus.schemas import POINT_PAYLOADS, WIDE_OBSERVATIONS
 from stratus.sources import payloads as pl
+from stratus.sources.merged import merge_rows, read_merged
 from stratus.streaming.batches import read_batches, write_batch_once
 
+# Sites are dealt over so many parts a month.
+SITE_PARTS = 8
 UPDATE_COLUMNS = ["site_id", "ts", "requested_at", "payload_id", "location_name", "lat", "lon"]
 
 
@@ -55,7 +53,9 @@ def start_payload_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         best = pl.latest_per_key(rows, ["site_id", "ts"],
                                  ["requested_at", "payload_id", "location_name", "lat", "lon",
                                   *cols])
-        write_batch_once(best.select(*UPDATE_COLUMNS, *cols), f"{out_dir}/updates", batch_id)
+        part = F.concat_ws("-", F.date_format("ts", "yyyyMM"), F.pmod(F.xxhash64("site_id"), F.lit(SITE_PARTS)))
+        merge_rows(best.select(*UPDATE_COLUMNS, *cols), f"{out_dir}/observations", ["site_id", "ts"],
+                   ["requested_at", "payload_id", "location_name", "lat", "lon"], part)
         write_batch_once(pl.quarantine(docs), f"{out_dir}/quarantine", batch_id)
 
     writer = (source.writeStream.foreachBatch(handle)
@@ -66,12 +66,8 @@ def start_payload_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
 def observation_table(spark: SparkSession, out_dir: str, codes) -> DataFrame:
     """The current observations: the latest update per (site, hour)."""
-    cols = [c for _, c in codes]
-    updates = read_batches(spark, f"{out_dir}/updates", _update_schema(codes))
-    best = F.max(F.struct("requested_at", "payload_id", "location_name", "lat", "lon", *cols))
-    out = updates.groupBy("site_id", "ts").agg(best.alias("b"))
-    return out.select("site_id", "b.location_name", "b.lat", "b.lon", "ts",
-                      *[F.col(f"b.{c}").alias(c) for c in cols])
+    rows = read_merged(spark, f"{out_dir}/observations", _update_schema(codes))
+    return rows.select("site_id", "location_name", "lat", "lon", "ts", *[c for _, c in codes])
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
