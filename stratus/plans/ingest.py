@@ -69,6 +69,17 @@ def ingest_grid_chunks(spark: SparkSession, base_dir: str, box: gd.Box | None =
     return spark.read.parquet(path)
 
 
+def spatial_mean(spark: SparkSession, base_dir: str, half_width: float = 0.75) -> DataFrame:
+    """Hourly mean of gridded rain in a box around every site."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    edges = [(F.round(F.col(c) + sign * half_width, 4)).alias(f"{c}_{side}")
+             for c in ("lat", "lon") for sign, side in ((-1, "min"), (1, "max"))]
+    boxes = t.sites.select(F.col("site_id").alias("box_id"), *edges)
+    means = gd.box_means(t.grid_chunks.where(F.col("variable") == "precipitation"), boxes)
+    return means.withColumnsRenamed({"box_id": "site_id", "area_mean": "area_mean_mm"})
+
+
 def subset_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precipitation cells of 2025-12-31 (the whole day), all latitudes and longitudes."""
     use_utc(spark)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from stratus.operators import areas as ar
 from stratus.operators import requests as rq
 from stratus.operators import spatial as sp
-from stratus.session import use_utc
+from stratus.plans.ingest import DATABASE
+from stratus.session import job_dir, use_utc
+from stratus.sources import sinks
 from stratus.sources.tables import Tables
 
+MAP_TABLE = f"{DATABASE}.forecast_map"
+
 REQUEST_FIELDS = ["request_id", "location_name", "latitude", "longitude", "start_ts",
                   "end_ts", "duration_hours", "activity_type"]
 
@@ -28,6 +33,32 @@ def interpolated_hours(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
     return requests, sp.interpolate(nearest)
 
 
+def compare_area_rainfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast rain of neighbourhoods, districts and regions, day by day."""
+    use_utc(spark)
+    return ar.compare_area_rainfall(Tables(spark, base_dir).forecast_hours)
+
+
+def publish_forecast_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the forecast on a half-degree grid, in place of the old map.
+
+    Near places lie together in the files, so :func:`forecast_at` reads only a few of them.
+    """
+    use_utc(spark)
+    found = (ar.forecast_map(Tables(spark, base_dir).forecast_hours)
+             .repartitionByRange("tile").sortWithinPartitions("tile", "parameter", "forecast_timestamp"))
+    sinks.publish_table(spark, found, f"{job_dir(spark, 'publish_forecast_map', base_dir)}/table", MAP_TABLE)
+    return spark.table(MAP_TABLE).select(*ar.MAP_COLUMNS)
+
+
+def forecast_at(spark: SparkSession, lat: float, lon: float) -> DataFrame:
+    """The published map at the grid point nearest to a place."""
+    n = ar.POINTS_PER_DEGREE
+    y, x = round(lat * n), (round(lon * n) + 180 * n) % (360 * n) - 180 * n
+    tile = spark.range(1).select(ar.map_tile(F.lit(y / n), F.lit(0.0 if abs(y) == 90 * n else x / n))).first()[0]
+    return spark.table(MAP_TABLE).where(F.col("tile") == tile).select(*ar.MAP_COLUMNS)
+
+
 def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, base_dir)
@@ -223,3 +254,17 @@ WITH {RADIUS_CTE}
 SELECT request_id, count_if(forecast_value IS NOT NULL AND forecast_value <> 0) AS rain_hours,
        max(forecast_value) AS peak_mm
 FROM ip WHERE parameter = 'precipitation' GROUP BY request_id"""
+
+COMPARE_AREA_RAINFALL_SQL = """
+WITH rain AS (
+  SELECT DISTINCT forecast_timestamp, lat, lon, forecast_date, forecast_value FROM forecast_hours
+  WHERE parameter = 'precipitation' AND forecast_value IS NOT NULL AND NOT isnan(forecast_value) AND forecast_value > -900),
+days AS (SELECT lat, CASE WHEN lon >= 180 THEN lon - 360 ELSE lon END AS lon, forecast_date, sum(forecast_value) AS total
+         FROM rain GROUP BY 1, 2, 3),
+areas AS (
+  SELECT size_deg, CAST(floor(lat / size_deg) * size_deg AS INTEGER) AS area_lat,
+         CAST(floor(lon / size_deg) * size_deg AS INTEGER) AS area_lon, forecast_date, count(*) AS locations,
+         round(avg(total), 9) AS mean_rain_mm, max(total) AS max_rain_mm
+  FROM days, (VALUES (1), (4), (16)) s(size_deg) GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY size_deg, forecast_date ORDER BY mean_rain_mm DESC) AS INTEGER) AS day_rank
+FROM areas"""

@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stratus.operators.sizing import spread_scan
 
@@ -26,7 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CELL_SCHEMA = "chunk_id bigint, ts timestamp, lat double, lon double, value double"
 PARTIAL_SCHEMA = ("chunk_id bigint, ts timestamp, value_sum double, valid_cells bigint, "
                   "all_cells bigint, reason string")
-_EPOCH = pd.Timestamp("1970-01-01", tz="UTC")
+BOX_SCHEMA = ("chunk_id bigint, box_id bigint, turn int, ts timestamp, value_sum double, valid_cells bigint, "
+              "all_cells bigint")
+BOXES_AT_ONCE = 1000
 
 
 class Box:
@@ -178,6 +180,81 @@ def decode_cells(chunks: DataFrame, box: Box) -> DataFrame:
     return spread_scan(chunks, "chunk_id").mapInPandas(run, CELL_SCHEMA)
 
 
+def _crossing_tiles(low: Column, high: Column) -> Column:
+    """The whole degrees that a stretch of latitude or longitude touches."""
+    return F.sequence(F.floor(low).cast("int"), F.floor(high).cast("int"))
+
+
+def boxes_by_chunk(chunks: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The boxes that can meet each chunk, as lists of at most ``BOXES_AT_ONCE``, from positions alone.
+
+    ``boxes`` has ``box_id``, ``lat_min``, ``lat_max``, ``lon_min`` and ``lon_max``; longitudes can
+    pass 180 on either side.
+    """
+    def tiles(rows: DataFrame, *kept: str) -> DataFrame:
+        return (rows.select(*kept, F.explode(_crossing_tiles(F.col("lat_min") - 1e-3, F.col("lat_max") + 1e-3)).alias("y"),
+                            _crossing_tiles(F.col("lon_min") - 1e-3, F.col("lon_max") + 1e-3).alias("xs"))
+                .withColumn("x", F.explode("xs")).drop("xs").withColumn("x", F.pmod("x", F.lit(360))))
+
+    extent = chunks.select("chunk_id", F.col("lat_start").alias("lat_min"), F.col("lon_start").alias("lon_min"),
+                           (F.col("lat_start") + (F.col("n_lat") - 1) * F.col("step_deg")).alias("lat_max"),
+                           (F.col("lon_start") + (F.col("n_lon") - 1) * F.col("step_deg")).alias("lon_max")).distinct()
+    box = F.struct("box_id", "lat_min", "lat_max", "lon_min", "lon_max").alias("box")
+    pairs = (tiles(extent, "chunk_id").join(tiles(boxes.select("*", box), "box"), ["y", "x"])
+             .select("chunk_id", "box").distinct())
+    place = F.row_number().over(Window.partitionBy("chunk_id").orderBy("box.box_id"))
+    return (pairs.withColumn("list", F.floor(place / BOXES_AT_ONCE)).groupBy("chunk_id", "list")
+            .agg(F.collect_list("box").alias("boxes")).drop("list"))
+
+
+def _running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of all cells before each latitude and longitude, per hour."""
+    return np.pad(values.cumsum(axis=1).cumsum(axis=2), ((0, 0), (1, 0), (1, 0)))
+
+
+def box_means(chunks: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Hourly mean over the cells of every box: ``box_id``, ``ts``, ``area_mean``, ``valid_cells``, ``all_cells``.
+
+    A chunk is decoded once for up to ``BOXES_AT_ONCE`` boxes. Its running sums give any
+    box within it from four corners. Longitudes 360 degrees apart are the same.
+    """
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                arr, reason = _decode(row)
+                if reason:
+                    continue
+                hours, lats, lons, *_ = _selection(row, Box())
+                valid = ~np.isnan(arr)
+                # Rainy cells are counted as well: sums of a dry box can differ from zero in their last digits.
+                sums, counts, wet = (_running_sums(x) for x in (np.where(valid, arr, 0.0), valid.astype(np.int64),
+                                                                (valid & (arr != 0)).astype(np.int64)))
+                for box in row.boxes:
+                    south, north = np.searchsorted(lats, np.round(box["lat_min"], 4)), np.searchsorted(lats, np.round(box["lat_max"], 4), "right")
+                    for turn in (-360, 0, 360):
+                        west = np.searchsorted(lons, np.round(box["lon_min"] + turn, 4))
+                        east = np.searchsorted(lons, np.round(box["lon_max"] + turn, 4), "right")
+                        if south >= north or west >= east:
+                            continue
+                        total, known, rainy = (x[:, north, east] - x[:, south, east] - x[:, north, west] + x[:, south, west]
+                                               for x in (sums, counts, wet))
+                        out.append(pd.DataFrame({
+                            "chunk_id": row.chunk_id, "box_id": box["box_id"], "turn": turn, "ts": hours,
+                            "value_sum": np.where(rainy > 0, total, 0.0), "valid_cells": known,
+                            "all_cells": (north - south) * (east - west)}))
+            if out:
+                frame = pd.concat(out, ignore_index=True)
+                frame["ts"] = _naive_utc(frame["ts"])
+                yield frame
+
+    parts = (chunks.join(boxes_by_chunk(chunks, boxes), "chunk_id").mapInPandas(run, BOX_SCHEMA)
+             .dropDuplicates(["chunk_id", "box_id", "turn", "ts"]))  # repeated chunks
+    total = parts.groupBy("box_id", "ts").agg(*[F.sum(c).alias(c) for c in ("value_sum", "valid_cells", "all_cells")])
+    return total.select("box_id", "ts", F.when(F.col("valid_cells") > 0, F.col("value_sum") / F.col("valid_cells")).alias("area_mean"),
+                        "valid_cells", "all_cells")
+
+
 def area_mean(partials: DataFrame) -> DataFrame:
     """Hourly unweighted mean of valid cells over all chunks.
 
