@@ -125,6 +125,27 @@ def test_main_text_of_pages_named_after_their_layout(spark):
     assert {x["page_id"]: x["text"] for x in got} == {i: f"Text {i % 10}" for i, _, _ in rows}
 
 
+def test_main_text_keeps_all_of_the_article(spark):
+    """Headings named after their text, titles beside the body, and menus that only some pages have."""
+    named = ('<article><h2 id="search">Search</h2><p>Text</p><section id="comments"><h3 id="navigation">Navigation</h3><p>More</p></section>'
+             '<section id="x" class="comments">No</section></article>')
+    bare = ("<div class=menu-a>Home</div>" "<h1>Title N</h1><p>Opening N</p><div class=body><p>Long text of page N, much longer than the rest of it, "
+            "and in the middle N it differs from all the others of this host</p></div>")
+    other = "<div class=top-b>Start</div><h1>Title N</h1><p>Figures of the day in one fixed and rather long sentence: N for all of us.</p>"
+    rows = [(i, f"http://named.example/{i}", named) for i in range(4)]
+    rows += [(100 + i, f"http://bare.example/{i}", bare.replace("N", str(i))) for i in range(40)]
+    rows += [(200 + i, f"http://bare.example/b{i}", other.replace("N", str(i))) for i in range(10, 14)]
+    rows += [(300, "http://bare.example/c", "<p>Only here</p>")]
+    got = {x["page_id"]: x["text"] for x in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(4)} == {"Search\nText\nNavigation\nMore"}
+    for i in range(40):
+        assert got[100 + i].split("\n")[:2] == [f"Title {i}", f"Opening {i}"] and got[100 + i].endswith("of this host")
+    for i in range(10, 14):
+        assert got[200 + i] == f"Title {i}\nFigures of the day in one fixed and rather long sentence: {i} for all of us."
+    assert got[300] == "Only here"
+
+
 def test_mixture_gives_shortages_to_siblings_first(spark):
     rows = [(i, "w " * 10, d, s) for d, s, start, n in (("a", "x", 0, 10), ("a", "y", 1000, 400), ("b", "z", 5000, 400))
             for i in range(start, start + n)]
