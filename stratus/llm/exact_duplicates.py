@@ -51,29 +51,28 @@ def bucket_directory(keys: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[
     return slots.select("slot", bucket.alias("bucket")), depth
 
 
-def build_index(texts: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """Write the index of ``texts`` (``id``, ``text``) and return its entries.
+def _in_buckets(rows: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+    """Each row with the bucket that the directory names for its key."""
+    return rows.withColumn("slot", _prefix("key", depth)).join(directory, "slot").drop("slot")
+
+
+def build_index(texts: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+    """Write the index of ``texts`` (``id``, ``key``, ``text``) and return its entries.
 
     One entry per distinct text: ``bucket``, ``key``, ``link`` (place in the chain
     of different texts that share a key), ``digest``, ``keep_id`` (largest id) and
-    ``group_size``. Grouping by the text itself compares bytes, so a hash
-    collision never merges texts; copies collapse before they are shuffled.
+    ``group_size``. A bucket groups its rows by key and text, which compares bytes, so a
+    hash collision never merges texts; copies collapse before they are shuffled.
     """
-    spark = texts.sparkSession
-    entries = store(
-        texts.select("id", lower_ascii(F.col("text")).alias("text"))
-        .groupBy(F.xxhash64("text").alias("key"), "text")
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("digest"), "keep_id", "group_size"), "entries")
-    directory, depth = bucket_directory(entries.select("key"), capacity)
-    chain = Window.partitionBy("key").orderBy("digest")
-    path = new_folder(spark, "exact-index")
-    (entries.withColumn("slot", _prefix("key", depth)).join(directory, "slot")
-     .select("bucket", "key", F.row_number().over(chain).alias("link"),
-             "digest", "keep_id", "group_size")
+    entries = (_in_buckets(texts, directory, depth).groupBy("bucket", "key", "text")
+               .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+               .select("bucket", "key", F.sha2("text", 256).alias("digest"), "keep_id", "group_size"))
+    chain = Window.partitionBy("bucket", "key").orderBy("digest")
+    path = new_folder(texts.sparkSession, "exact-index")
+    (store(entries, "entries").withColumn("link", F.row_number().over(chain))
      .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key", "link")
      .write.parquet(path))
-    return spark.read.parquet(path)
+    return texts.sparkSession.read.parquet(path)
 
 
 def find_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -86,12 +85,14 @@ def find_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     without an id lose against rows with one. No rows give no rows; other
     columns are ignored.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    index = build_index(texts, capacity)
-    rows = store(texts.select("id", F.sha2(lower_ascii(F.col("text")), 256).alias("digest"))
-                 .groupBy("id", "digest").count(), "digests")
-    copies = index.where("group_size > 1").select("digest", "keep_id", "group_size")
-    return (rows.join(copies, "digest", "left")
+    texts = docs.select(F.col(id_column).alias("id"), lower_ascii(F.col(text_column)).alias("text")).select(
+        "id", F.xxhash64("text").alias("key"), "text")
+    rows = store(texts.select("id", "key", F.sha2("text", 256).alias("digest")).groupBy("id", "key", "digest").count(), "keys")
+    directory, depth = bucket_directory(rows.select("key").distinct(), capacity)
+    directory = store(directory, "directory")  # so that its size is known when rows look up their bucket
+    copies = build_index(texts, directory, depth).where("group_size > 1").select(
+        "bucket", "key", "digest", "keep_id", "group_size")
+    return (_in_buckets(rows, directory, depth).join(copies, ["bucket", "key", "digest"], "left")
             .select("id", "digest", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"),
                     F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
                     .alias("keep_id"),
