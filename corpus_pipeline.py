@@ -1,7 +1,9 @@
 """Prepares a training corpus: five stages, each writing what it keeps.
 
 STAGES lists the stages in order. Each takes (spark, docs, sf_dir) and returns a
-DataFrame; all but the last return the columns of documents.
+DataFrame; all but the last return the columns of documents. Null and empty texts have
+no language and go in the first stage. A null language or source counts as a value of
+its own, and no documents give no documents.
 """
 
 from __future__ import annotations

@@ -21,8 +21,7 @@ from stratus.sources.stored import store
 from stratus.sources.tables import read_table
 
 LEVELS = ("domain", "lang", "source")
-WEIGHTS = {"bulk": 2.0, "curated": 3.0, "en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0}
-BULK_SHARE = 0.1
+WEIGHTS = {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0}
 MAX_EPOCHS = 4.0
 SEED = 17
 BIN_BITS = 12
@@ -101,8 +100,8 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, float], b
     bins = rows.groupBy(*leaf, "bin").agg(F.sum("n_tokens").alias("tokens"))
     budgets = store(leaf_budgets(bins.groupBy(*leaf).agg(F.sum("tokens").alias("tokens")),
                                  leaf, weights, budget, max_epochs)
-                    .withColumn("epochs", F.floor(F.col("budget") / F.col("tokens")))
-                    .select(*leaf, "epochs", (F.col("budget") - F.col("epochs") * F.col("tokens")).alias("rest")),
+                    .withColumn("__epochs", F.floor(F.col("budget") / F.col("tokens")))
+                    .select(*leaf, "__epochs", (F.col("budget") - F.col("__epochs") * F.col("tokens")).alias("rest")),
                     "budgets")
     # Only the bin in which a leaf's prefix ends needs its documents in order.
     ends = (_running(bins, leaf, "bin").join(budgets, leaf)
@@ -111,9 +110,9 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, float], b
     last = (_running(rows.join(ends, [*leaf, "bin"]).groupBy(*leaf, "skipped", "rest", "__order")
                      .agg(F.sum("n_tokens").alias("tokens")), leaf, "__order")
             .where(F.col("skipped") + F.col("before") < F.col("rest"))
-            .groupBy(*leaf).agg(F.max("__order").alias("last")))
-    plan = store(budgets.join(last, leaf, "left").select(*leaf, "epochs", "last"), "prefixes")
-    copies = F.col("epochs") + F.coalesce((F.col("__order") <= F.col("last")).cast("long"), F.lit(0))
+            .groupBy(*leaf).agg(F.max("__order").alias("__last")))
+    plan = store(budgets.join(last, leaf, "left").select(*leaf, "__epochs", "__last"), "prefixes")
+    copies = F.col("__epochs") + F.coalesce((F.col("__order") <= F.col("__last")).cast("long"), F.lit(0))
     return (marked.join(plan, leaf).withColumn("copies", copies).where("copies > 0")
             .select(*[c for c in docs.columns if c not in RESULTS], *RESULTS))
 
@@ -124,20 +123,22 @@ def _running(frame: DataFrame, leaf: list[str], order: str) -> DataFrame:
     return frame.withColumn("before", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
 
 
-def with_domain(docs: DataFrame) -> DataFrame:
-    """Add ``domain``: "bulk" for sources with over a tenth of all documents, else "curated"."""
-    counts = docs.groupBy("source").count()
-    total = counts.agg(F.sum("count").alias("total"))
-    large = store(counts.join(F.broadcast(total)).where(F.col("count") > BULK_SHARE * F.col("total"))  # one row
-                  .select(F.col("source").alias("__large")), "large-sources")
-    # At most ten sources can hold a tenth each.
-    return (docs.drop("domain").join(F.broadcast(large), F.col("source").eqNullSafe(F.col("__large")), "left")
-            .withColumn("domain", F.when(F.col("__large").isNotNull(), "bulk").otherwise("curated")).drop("__large"))
+def with_domain(docs: DataFrame, domains: dict[str, str] | None = None) -> DataFrame:
+    """Add each source's ``domain``: the one that ``domains`` names, else the source's name without its final number.
+
+    So the numbered parts of one collection share a domain. An existing ``domain`` is replaced.
+    """
+    source = text_or_empty(F.col("source"))
+    domain = F.regexp_replace(source, r"[\W_]*\d+$", "")
+    if domains:
+        table = F.create_map(*[F.lit(x) for x in chain(*domains.items())])
+        domain = F.coalesce(F.try_element_at(table, source), domain)
+    return docs.withColumn("domain", domain)
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
-    """Mix documents by domain, language and source to the default weights."""
-    return mix_sources(with_domain(docs), list(LEVELS), WEIGHTS)
+def mix_documents(docs: DataFrame, domains: dict[str, str] | None = None) -> DataFrame:
+    """Mix documents by domain, language and source to the default weights. Nulls there count as a value."""
+    return mix_sources(with_domain(docs, domains), list(LEVELS), WEIGHTS)
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:

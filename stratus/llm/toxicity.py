@@ -1,8 +1,9 @@
 """Toxicity as a graded severity, by cumulative-link ordinal regression.
 
-Grades are ordered: 0 clean, 1 toxic, 2 severely toxic. One weight per text
-feature serves all grades, and ordered thresholds part them, so the model says
-that more of the same makes a text more severe. The result is the expected grade.
+Grades are ordered, from 0 for clean texts on; there are as many as the labels have
+values. One weight per text feature serves all grades, and ordered thresholds part
+them, so the model says that more of the same makes a text more severe. The result is
+the expected grade.
 """
 
 from __future__ import annotations
@@ -82,9 +83,9 @@ def _emit_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit on about ``sample`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Features are words and word
-    beginnings that toxic documents hold far more often than others. Toxic
-    documents with more than the median number of them count as severe.
+    ``labels`` has ``doc_id`` and ``toxic``: 0 for clean, and one or more rising values
+    for toxic. Features are words and word beginnings that toxic documents hold far
+    more often than others.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = sample / max(labels.count(), 1)
@@ -93,25 +94,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mo
     found = store(rows.select(F.col("doc_id").alias("id"), "toxic", "text").mapInPandas(
         _emit_features, "id long, toxic int, feature string"), "toxicity-features")
     documents = found.groupBy("id").agg(F.max("toxic").alias("toxic")).toPandas().set_index("id")["toxic"]
-    n, toxic = len(documents), float(documents.sum())
+    n, toxic = len(documents), int((documents > 0).sum())
     if not 0 < toxic < n:
-        return Model({}, np.array([np.inf, np.inf]))
+        return Model({}, np.array([np.inf]))
     expected = F.col("n") * toxic / n
-    best = (found.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad"))
+    best = (found.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("toxic") > 0).alias("bad"))
             .where(F.col("bad") >= LEAST_DOCUMENTS)
             .withColumn("z", (F.col("bad") - expected) / F.sqrt(expected * (1 - toxic / n)))
             .where((F.col("z") >= LEAST_Z) & (F.col("bad") > F.col("n") / 2))
             .orderBy(F.desc("z"), "feature").limit(FEATURES))
     names = [r["feature"] for r in best.select("feature").collect()]
     if not names:
-        return Model({}, np.array([np.inf, np.inf]))
+        return Model({}, np.array([np.inf]))
     hits = found.join(F.broadcast(best.select("feature")), "feature").select("id", "feature").toPandas()
     counts = np.zeros((n, len(names)), np.float32)
     counts[documents.index.get_indexer(hits["id"]), pd.Index(names).get_indexer(hits["feature"])] = 1
-    grades = documents.to_numpy(np.int64).copy()
-    total = counts.sum(axis=1)
-    grades[(grades == 1) & (total > np.median(total[grades == 1]))] = 2
-    weights, thresholds = fit_ordinal(counts, grades, 3)
+    values, grades = np.unique(documents.to_numpy(), return_inverse=True)
+    weights, thresholds = fit_ordinal(counts, grades, len(values))
     return Model(dict(zip(names, weights)), thresholds)
 
 

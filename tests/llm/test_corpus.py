@@ -8,7 +8,7 @@ import random
 
 from stratus.llm.language import identify_document_languages, identify_page_languages
 from stratus.llm.main_text import extract_main_text
-from stratus.llm.mixing import mix_sources
+from stratus.llm.mixing import mix_documents, mix_sources, with_domain
 from stratus.llm.toxicity import fit_toxicity, score_toxicity
 from stratus.llm.warc import read_archives, write_archives
 from stratus.sources.stored import new_folder
@@ -76,11 +76,23 @@ def test_toxicity(spark):
     held_out = range(400, 600)
     assert sum(got[i]["toxic"] == (i % 4 == 0) for i in held_out) >= 0.97 * len(held_out)
     assert not got[700]["toxic"] and not got[701]["toxic"]
-    assert all(0 <= x["severity"] <= 2 for x in got.values())
+    assert all(0 <= x["severity"] <= 1 for x in got.values())
     unlabelled = score_toxicity(docs, fit_toxicity(docs, labels.limit(0)))
     assert unlabelled.where("toxic").count() == 0
 
 
+def test_toxicity_grades_follow_the_labels(spark):
+    """Made-up labels with three values: the worst texts hold more of the same words."""
+    r = random.Random(8)
+    grades = {i: i % 3 for i in range(900)}
+    docs = spark.createDataFrame([(i, " ".join(text(r, "aa", 30).split() + r.sample(["vile", "scum", "filth", "vermin", "trash", "rot"], 3 * g)))
+                                  for i, g in grades.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 2 * g) for i, g in grades.items() if i < 600], "doc_id long, toxic int")
+    got = {x["doc_id"]: x for x in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+    assert sum(got[i]["grade"] == grades[i] for i in range(600, 900)) >= 0.95 * 300
+    assert all(got[i]["toxic"] == (g > 0) for i, g in grades.items())
+
+
 def test_archives_round_trip(spark):
     inner = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:666>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = [(1, "http://a/\r\nX: y", "<p>é</p>"), (2, None, None), (3, "u", ""), (4, "u", inner), (5, "u", "<p>é</p>"),
@@ -158,3 +170,43 @@ def test_mixture_gives_shortages_to_siblings_first(spark):
                                 "doc_id long, text string, domain string, source string")
     assert mix_sources(odd, ["domain", "source"], {}).count() == 3
     assert mix_sources(odd.limit(0), ["domain", "source"], {}).count() == 0
+
+
+def test_mixture_equals_brute_force(spark):
+    """Budgets poured in by small steps, and prefixes of each leaf in its seeded order."""
+    r = random.Random(9)
+    rows = [(i, "w " * r.randint(1, 30), *r.choice([("a1", "en"), ("a2", "en"), ("a2", "de"), ("b-7", "en"), ("c", "fr"), (None, None)]), "x", 5)
+            for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, epochs string, last int")
+    assert {x["source"]: x["domain"] for x in with_domain(docs).collect()} == {"a1": "a", "a2": "a", "b-7": "b", "c": "c", None: ""}
+    assert with_domain(docs, {"a1": "z"}).where("domain = 'z'").count() == sum(row[2] == "a1" for row in rows)
+    got = mix_documents(docs).collect()
+    assert {x["doc_id"] for x in got} <= set(range(600)) and all(x["epochs"] == "x" and x["last"] == 5 for x in got)
+    size = {}
+    for _, words, source, lang, *_ in rows:
+        leaf = ((source or "")[:1], lang, source)
+        size[leaf] = size.get(leaf, 0) + len(words.split())
+    weight = {"en": 5.0, "de": 2.0, "fr": 2.0}
+
+    def share(leaves, budget, depth):
+        """Equal steps by weight; a child that is full leaves the rest to the others."""
+        if depth == 3:
+            return {leaves[0]: budget}
+        children = {}
+        for leaf in leaves:
+            children.setdefault(leaf[depth], []).append(leaf)
+        room = {c: 4.0 * sum(size[x] for x in own) for c, own in children.items()}
+        given, still = dict.fromkeys(children, 0.0), set(children)
+        while still and budget > 1e-9:
+            total = sum(weight.get(c, 1.0) for c in still)
+            step = min(budget / total, *((room[c] - given[c]) / weight.get(c, 1.0) for c in still))
+            for c in still:
+                given[c] += step * weight.get(c, 1.0)
+            budget -= step * total
+            still = {c for c in still if room[c] - given[c] > 1e-9}
+        return {k: v for c, own in children.items() for k, v in share(own, given[c], depth + 1).items()}
+
+    budgets = share(list(size), float(sum(size.values())), 0)
+    for leaf, budget in budgets.items():
+        taken = sum(x["copies"] * x["n_tokens"] for x in got if ((x["source"] or "")[:1], x["lang"], x["source"]) == leaf)
+        assert budget - 1e-6 <= taken < budget + 30  # the document in which the prefix ends belongs to it
