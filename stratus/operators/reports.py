@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.functions.calendar import (
-    unix_hours, utc_date, utc_day_name, utc_day_of_week, utc_hour, utc_month_name,
+    utc_date, utc_day_name, utc_day_of_week, utc_hour, utc_month_name,
 )
 from stratus.functions.values import is_valid
 from stratus.schemas import FORECAST_COLUMNS, FORECAST_KEY, HORIZON_HOURS, PARAMETER_KEYS
@@ -257,7 +257,3 @@ def forecast_calendar(df: DataFrame, ts: str = "forecast_timestamp") -> DataFram
         "day_of_week": utc_day_of_week(ts).cast("bigint"),
         "day_name": utc_day_name(ts),
     })
-
-
-def lead_hours(ts, t0) -> F.Column:
-    return unix_hours(ts) - unix_hours(t0)

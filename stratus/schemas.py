@@ -82,14 +82,6 @@ POINT_PAYLOADS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# Only the part of a point document the ingest reads.
-PAYLOAD_BODY = T.StructType([
-    T.StructField("properties", T.StructType([
-        T.StructField("parameter", T.MapType(
-            T.StringType(), T.MapType(T.StringType(), T.DoubleType()))),
-    ])),
-])
-
 GRID_CHUNKS = T.StructType([
     T.StructField("chunk_id", T.LongType()),
     T.StructField("variable", T.StringType()),
@@ -103,11 +95,3 @@ GRID_CHUNKS = T.StructType([
     T.StructField("codec", T.StringType()),
     T.StructField("data", T.BinaryType()),
 ])
-
-POINT_SERIES = T.ArrayType(T.StructType([
-    T.StructField("timestamp", T.TimestampType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("lower", T.DoubleType()),
-    T.StructField("upper", T.DoubleType()),
-    T.StructField("standard_error", T.DoubleType()),
-]))
