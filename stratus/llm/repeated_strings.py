@@ -11,11 +11,18 @@ In each group a suffix array over 32-byte blocks, counted from the anchor, shows
 which stretches repeat. A repeated string holds at least eleven whole blocks, so
 none is missed, and hashes of the 400-byte strings there tell where each repeat
 begins and ends.
+
+Where very many fragments share an anchor, as around a passage that a large part of
+the corpus quotes, Spark halves them by content first. The strings that reach further
+back from the anchor have more text before it in common, the others more text after
+it, so each half is grouped by that longer common text. Halves that are alike or stand
+alone are settled by counting, and the rest is halved again until groups are small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,7 +42,11 @@ STRETCH = 1 << 22
 BATCH = 4_000
 BASE = 0x9E3779B97F4A7C15
 CODES = np.random.default_rng(20240502).integers(1, 1 << 63, 256, dtype=np.uint64)
-FRAGMENT = "row long, key long, fragment long, start long, size int, phase int"
+# Fragments of one anchor that a task searches at once; larger groups are halved first.
+CROWD = 10_000
+FRAGMENT = "row long, key long, fragment long, start long, size int, anchor int"
+PIECE = "key long, fragment long, anchor int, content binary"
+PIECE_COLUMNS = ("key", "fragment", "anchor", "content")
 
 
 class StringHashes:
@@ -77,8 +88,8 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 def fragments(text: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut a text's strings into fragments of equal anchor.
 
-    Returns the anchor's hash, the fragment's hash, start and size, and where its
-    blocks begin. The strings of a fragment start from its start on.
+    Returns the anchor's hash, the fragment's hash, start and size, and where in it the
+    anchor begins. The strings of a fragment start from its start on.
     """
     found = []
     low = np.uint64(STRETCH * 2 - 1)
@@ -91,7 +102,7 @@ def fragments(text: np.ndarray) -> tuple[np.ndarray, ...]:
         end = np.append(first[1:], len(anchor)) + LENGTH - 1
         size = end - first
         found.append((grams[anchor[first]], hashes.at(first, end) ^ size.astype(np.uint64), first + begin, size,
-                      (anchor[first] - first) % BLOCK))
+                      anchor[first] - first))
     return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.uint64),) * 5
 
 
@@ -102,10 +113,10 @@ def _bytes(text: str | None) -> np.ndarray:
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         parts = [fragments(_bytes(text)) for text in batch["text"]]
-        key, fragment, start, size, phase = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.uint64),) * 5
+        key, fragment, start, size, anchor = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.uint64),) * 5
         yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), [len(p[0]) for p in parts]),
                             "key": key.view(np.int64), "fragment": fragment.view(np.int64),
-                            "start": start.astype(np.int64), "size": size.astype(np.int32), "phase": phase.astype(np.int32)})
+                            "start": start.astype(np.int64), "size": size.astype(np.int32), "anchor": anchor.astype(np.int32)})
 
 
 def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,8 +124,8 @@ def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text, wanted in zip(batch["text"], batch["wanted"]):
             raw = _bytes(text).tobytes()
-            yield pd.DataFrame([(w["key"], w["fragment"], w["phase"], raw[w["start"]:w["start"] + w["size"]]) for w in wanted],
-                               columns=["key", "fragment", "phase", "content"])
+            yield pd.DataFrame([(w["key"], w["fragment"], w["anchor"], raw[w["start"]:w["start"] + w["size"]]) for w in wanted],
+                               columns=["key", "fragment", "anchor", "content"])
 
 
 def repeated_starts(contents: list[bytes], phases: np.ndarray) -> np.ndarray:
@@ -158,24 +169,25 @@ def repeated_starts(contents: list[bytes], phases: np.ndarray) -> np.ndarray:
 
 
 def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated stretches of fragments that come sorted by key."""
+    """Repeated stretches of fragments that come sorted by group."""
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         contents = rows["content"].tolist()
-        repeated = repeated_starts(contents, rows["phase"].to_numpy(np.int64))
+        repeated = repeated_starts(contents, rows["anchor"].to_numpy(np.int64) % BLOCK)
         edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.view(np.int8), [0]])))
         begins = np.cumsum([0, *map(len, contents)])
         first, last = edges[::2], edges[1::2]
         owner = np.searchsorted(begins, first, "right") - 1
         return pd.DataFrame({"key": rows["key"].to_numpy()[owner], "fragment": rows["fragment"].to_numpy()[owner],
-                             "first": first - begins[owner], "last": last - 1 - begins[owner] + LENGTH})
+                             "first": first - begins[owner] + rows["first"].to_numpy()[owner],
+                             "last": last - 1 - begins[owner] + LENGTH + rows["first"].to_numpy()[owner]})
 
     held: list[pd.DataFrame] = []
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= BATCH:
             rows = pd.concat(held, ignore_index=True)
-            key = rows["key"].to_numpy()
-            ends = np.flatnonzero(key[1:] != key[:-1]) + 1
+            group = rows["group"].to_numpy()
+            ends = np.flatnonzero(group[1:] != group[:-1]) + 1
             start = 0
             for end in ends:
                 if end - start >= BATCH or end == ends[-1]:
@@ -208,14 +220,57 @@ def _row(id_column: str, text_column: str) -> Column:
     return F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column))
 
 
-def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def halve(pieces: DataFrame) -> DataFrame:
+    """Part each piece's strings by how many bytes they have before the anchor.
+
+    ``low`` and ``high`` bound that number. ``group`` is a hash of the text that all
+    strings of a half have in common, so equal strings stay in one group.
+    """
+    middle = F.expr("int((low + high + 1) / 2)")
+    bounds = F.array(F.struct(F.col("low"), (middle - 1).alias("high")), F.struct(middle.alias("low"), F.col("high")))
+    parted = pieces.withColumn("half", F.explode(bounds)).withColumns({"low": F.col("half.low"), "high": F.col("half.high")})
+    return (parted.withColumns({"begin": F.greatest(F.col("anchor") - F.col("high"), F.lit(0)),
+                                "end": F.least(F.col("anchor") - F.col("low"), F.octet_length("content") - LENGTH)})
+            .where("low <= high and begin <= end")
+            .select("key", "fragment", (F.col("first") + F.col("begin")).alias("first"), (F.col("anchor") - F.col("begin")).alias("anchor"),
+                    "low", "high", (F.col("end") - F.col("begin") + LENGTH).alias("size"),
+                    F.xxhash64("low", "high", F.expr(f"substring(content, anchor - low + 1, {LENGTH} - high + low)")).alias("group"),
+                    F.expr(f"substring(content, begin + 1, end - begin + {LENGTH})").alias("content"))
+            .withColumn("digest", F.xxhash64("content")))
+
+
+def part_crowds(pieces: DataFrame, crowd: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Halve the fragments of crowded anchors until at most ``crowd`` different ones are left in a group.
+
+    Returns the groups still to be searched and the stretches found to repeat on the
+    way. At the last, eighth halving every piece is one string, and counting settles it.
+    """
+    groups, repeats = [], []
+    pieces = pieces.select("*", F.lit(0).cast("long").alias("first"), F.lit(0).alias("low"), F.lit(LENGTH - ANCHOR).alias("high"))
+    while True:
+        halves = store(halve(pieces), "halved-fragments")
+        alike = store(halves.groupBy("group", "digest").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "fragment", "first")).alias("one")), "alike-fragments")
+        repeats.append(halves.join(alike.where("n > 1").select("group", "digest"), ["group", "digest"])
+                       .select("key", "fragment", "first", (F.col("first") + F.col("size")).alias("last")))
+        members = alike.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        open_pieces = halves.join(alike.join(members, "group").select("group", "one.*", "members"),
+                                  ["group", "key", "fragment", "first"])
+        groups.append(open_pieces.where(F.col("members") <= crowd).select("group", "first", *PIECE_COLUMNS))
+        if members.where(F.col("members") > crowd).isEmpty():
+            return groups, repeats
+        pieces = open_pieces.where(F.col("members") > crowd).select("first", "low", "high", *PIECE_COLUMNS)
+
+
+def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", crowd: int = CROWD) -> DataFrame:
     """One row per document: its UTF-8 bytes without those that repeat.
 
     Columns: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``
     (the remaining bytes). Strings are judged on the input, never cross documents,
     and may overlap their own copies. Null texts count as empty, and texts of fewer
     than 400 bytes stay whole. Repeated rows are copies of one another. No rows
-    give no rows; other columns are ignored.
+    give no rows; other columns are ignored. ``crowd`` bounds the fragments that one
+    task compares at once and doesn't change the result.
     """
     texts = docs.select(_row(id_column, text_column).alias("row"), F.col(id_column).alias("id"),
                         F.col(text_column).alias("text"))
@@ -223,16 +278,25 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     keys = cut.groupBy("key").count().where("count > 1").select("key")
     shared = store(cut.join(keys, "key"), "shared-fragments")
     distinct = store(shared.groupBy("key", "fragment").agg(
-        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("row", "start", "size", "phase")]), "distinct-fragments")
-    several = distinct.groupBy("key").count().where("count > 1").select("key")
-    wanted = (distinct.join(several, "key").groupBy("row")
-              .agg(F.collect_list(F.struct("key", "fragment", "start", "size", "phase")).alias("wanted")))
-    contents = texts.select("row", "text").join(wanted, "row").select("text", "wanted").mapInPandas(
-        _fetch, "key long, fragment long, phase int, content binary")
-    found = contents.repartition("key").sortWithinPartitions("key").mapInPandas(
+        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("row", "start", "size", "anchor")]), "distinct-fragments")
+    several = store(distinct.groupBy("key").count().where("count > 1"), "shared-anchors")
+
+    def pieces(keys: DataFrame) -> DataFrame:
+        wanted = (distinct.join(keys.select("key"), "key").groupBy("row")
+                  .agg(F.collect_list(F.struct("key", "fragment", "start", "size", "anchor")).alias("wanted")))
+        return texts.select("row", "text").join(wanted, "row").select("text", "wanted").mapInPandas(_fetch, PIECE)
+
+    groups = pieces(several.where(F.col("count") <= crowd)).select(
+        F.col("key").alias("group"), F.lit(0).cast("long").alias("first"), *PIECE_COLUMNS)
+    settled = []
+    crowded = several.where(F.col("count") > crowd)
+    if not crowded.isEmpty():
+        parted, settled = part_crowds(pieces(crowded), crowd)
+        groups = reduce(DataFrame.union, parted, groups)
+    found = groups.repartition("group").sortWithinPartitions("group").mapInPandas(
         _find, "key long, fragment long, first long, last long")
     whole = distinct.where("n > 1").select("key", "fragment", F.lit(0).cast("long").alias("first"), F.col("size").cast("long").alias("last"))
-    parts = store(found.union(whole), "repeats")
+    parts = store(reduce(DataFrame.union, settled, found.union(whole)), "repeats")
     repeats = (shared.join(parts, ["key", "fragment"])
                .select("row", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
                .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("repeats")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 
@@ -128,15 +129,10 @@ def test_suffix_array():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_strings(spark):
-    one, two = " ".join(prose(20, 300)), " ".join(prose(21, 300))
-    docs = [(1, one), (2, two), (3, "x" + one[300:720] + two[5:404]), (4, two[5:405] + "é" * 300), (5, "ab" * 900),
-            (6, None), (7, ""), (8, one[:399]), (9, two[100:900] + "end" + two[100:900])]
-    places: dict[bytes, int] = {}
+def without_repeated_strings(docs):
+    """Each document's length, removed bytes, removed runs and what stays, by counting all strings."""
     raw = {i: (t or "").encode() for i, t in docs}
-    for text in raw.values():
-        for k in range(len(text) - 399):
-            places[text[k:k + 400]] = places.get(text[k:k + 400], 0) + 1
+    places = Counter(text[k:k + 400] for text in raw.values() for k in range(len(text) - 399))
     expected = {}
     for i, text in raw.items():
         gone = bytearray(len(text))
@@ -145,11 +141,39 @@ def test_repeated_strings(spark):
                 gone[k:k + 400] = b"\1" * 400
         kept = bytes(c for c, g in zip(text, gone) if not g)
         expected[i] = (len(text), sum(gone), len([x for x in bytes(gone).split(b"\0") if x]), kept)
-    got = remove_repeated_strings(frame(spark, docs)).collect()
-    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == expected
+    return expected
+
+
+def strings_removed(frame, **options):
+    return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
+            for r in remove_repeated_strings(frame, **options).collect()}
+
+
+def test_repeated_strings(spark):
+    one, two = " ".join(prose(20, 300)), " ".join(prose(21, 300))
+    docs = [(1, one), (2, two), (3, "x" + one[300:720] + two[5:404]), (4, two[5:405] + "é" * 300), (5, "ab" * 900),
+            (6, None), (7, ""), (8, one[:399]), (9, two[100:900] + "end" + two[100:900])]
+    expected = without_repeated_strings(docs)
+    assert strings_removed(frame(spark, docs)) == expected
+    assert strings_removed(frame(spark, docs), crowd=1) == expected
     assert remove_repeated_strings(frame(spark, [])).count() == 0
 
 
+def test_strings_around_a_very_common_passage(spark):
+    """A third of the documents quote one passage, some only a part of it, each between other text."""
+    passage = " ".join(prose(30, 150))
+    docs = []
+    for k in range(60):
+        own = " ".join(prose(3000 + k, 120))
+        cut = random.Random(k).randint(0, 250)
+        quoted = passage[cut:cut + random.Random(-k).randint(380, 600)] if k % 2 else passage
+        docs.append((k, own[:300] + quoted + own[300:] if k % 3 == 0 else own))
+    expected = without_repeated_strings(docs)
+    assert sum(e[1] > 0 for e in expected.values()) >= 15
+    for crowd in (2, 5):
+        assert strings_removed(frame(spark, docs), crowd=crowd) == expected
+
+
 def test_repeated_passages(spark):
     passage = "Aa bb cc. Dd ee ff! Gg hh ii? Jj kk."
     docs = [(1, f"First one. {passage}\nLast."), (2, f"{passage} Other."), (3, "Aa bb cc. Dd ee ff! No."), (4, None), (5, "")]
