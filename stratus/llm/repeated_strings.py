@@ -220,6 +220,20 @@ def _row(id_column: str, text_column: str) -> Column:
     return F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column))
 
 
+def in_company(rows: DataFrame, group: str, by: str) -> DataFrame:
+    """The rows whose group has others, with ``members``: how many rows it has.
+
+    A group's rows are dealt to up to 64 shares by a hash of column ``by``. Its count
+    is sent to just the shares in use, so a group with a large part of all rows never
+    meets in one task.
+    """
+    rows = rows.withColumn("share", F.pmod(F.xxhash64(by), F.lit(64)).cast("int"))
+    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("members"), F.expr("bit_or(shiftleft(1L, share))").alias("used"))
+    dealt = counts.where("members > 1").select(
+        group, "members", F.explode(F.expr("filter(sequence(0, 63), share -> getbit(used, share) = 1)")).alias("share"))
+    return rows.join(dealt, [group, "share"]).drop("share")
+
+
 def halve(pieces: DataFrame) -> DataFrame:
     """Part each piece's strings by how many bytes they have before the anchor.
 
@@ -253,9 +267,8 @@ def part_crowds(pieces: DataFrame, crowd: int) -> tuple[list[DataFrame], list[Da
             F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "fragment", "first")).alias("one")), "alike-fragments")
         repeats.append(halves.join(alike.where("n > 1").select("group", "digest"), ["group", "digest"])
                        .select("key", "fragment", "first", (F.col("first") + F.col("size")).alias("last")))
-        members = alike.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-        open_pieces = halves.join(alike.join(members, "group").select("group", "one.*", "members"),
-                                  ["group", "key", "fragment", "first"])
+        members = in_company(alike, "group", "digest").select("group", "one.*", "members")
+        open_pieces = halves.join(members, ["group", "key", "fragment", "first"])
         groups.append(open_pieces.where(F.col("members") <= crowd).select("group", "first", *PIECE_COLUMNS))
         if members.where(F.col("members") > crowd).isEmpty():
             return groups, repeats
@@ -275,21 +288,20 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     texts = docs.select(_row(id_column, text_column).alias("row"), F.col(id_column).alias("id"),
                         F.col(text_column).alias("text"))
     cut = store(texts.select("row", "text").where(F.octet_length("text") >= LENGTH).mapInPandas(_cut, FRAGMENT), "fragments")
-    keys = cut.groupBy("key").count().where("count > 1").select("key")
-    shared = store(cut.join(keys, "key"), "shared-fragments")
+    shared = store(in_company(cut, "key", "row").drop("members"), "shared-fragments")
     distinct = store(shared.groupBy("key", "fragment").agg(
         F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("row", "start", "size", "anchor")]), "distinct-fragments")
-    several = store(distinct.groupBy("key").count().where("count > 1"), "shared-anchors")
+    several = store(in_company(distinct, "key", "fragment"), "unlike-fragments")
 
-    def pieces(keys: DataFrame) -> DataFrame:
-        wanted = (distinct.join(keys.select("key"), "key").groupBy("row")
+    def pieces(chosen: DataFrame) -> DataFrame:
+        wanted = (chosen.groupBy("row")
                   .agg(F.collect_list(F.struct("key", "fragment", "start", "size", "anchor")).alias("wanted")))
         return texts.select("row", "text").join(wanted, "row").select("text", "wanted").mapInPandas(_fetch, PIECE)
 
-    groups = pieces(several.where(F.col("count") <= crowd)).select(
+    groups = pieces(several.where(F.col("members") <= crowd)).select(
         F.col("key").alias("group"), F.lit(0).cast("long").alias("first"), *PIECE_COLUMNS)
     settled = []
-    crowded = several.where(F.col("count") > crowd)
+    crowded = several.where(F.col("members") > crowd)
     if not crowded.isEmpty():
         parted, settled = part_crowds(pieces(crowded), crowd)
         groups = reduce(DataFrame.union, parted, groups)
