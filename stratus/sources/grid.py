@@ -255,6 +255,49 @@ def box_means(chunks: DataFrame, boxes: DataFrame) -> DataFrame:
                         "valid_cells", "all_cells")
 
 
+def values_at_places(chunks: DataFrame, places: DataFrame) -> DataFrame:
+    """The values of the cells that hold each place: ``place_id``, ``ts``, ``value``, without NaN.
+
+    ``places`` has ``place_id``, ``lat`` and ``lon``. A cell reaches half a step to each side
+    and includes its lower edges. Only chunks near a place are decoded. Where chunks overlap,
+    the one with the greatest id counts. Longitudes 360 degrees apart are the same.
+    """
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                arr, reason = _decode(row)
+                if reason:
+                    continue
+                hours, lats, lons, *_ = _selection(row, Box())
+                half = row.step_deg / 2
+                for box in row.boxes:
+                    lat, lon = ((box[f"{c}_min"] + box[f"{c}_max"]) / 2 for c in ("lat", "lon"))
+                    y = _holding(lats, half, lat)
+                    x = np.concatenate([_holding(lons, half, lon + turn) for turn in (-360, 0, 360)])
+                    if len(y) and len(x):
+                        out.append(pd.DataFrame({"chunk_id": row.chunk_id, "place_id": box["box_id"], "ts": hours,
+                                                 "value": arr[:, y[0], x[0]]}).dropna(subset="value"))
+            if out:
+                frame = pd.concat(out, ignore_index=True)
+                frame["ts"] = _naive_utc(frame["ts"])
+                yield frame
+
+    step = chunks.select(F.max("step_deg")).scalar()
+    edges = [(F.round(c, 4) + sign * step).alias(f"{c}_{side}") for c in ("lat", "lon") for sign, side in ((-1, "min"), (1, "max"))]
+    boxes = places.where("lat IS NOT NULL AND lon IS NOT NULL").select(F.col("place_id").alias("box_id"), *edges).distinct()
+    found = chunks.join(boxes_by_chunk(chunks, boxes), "chunk_id").mapInPandas(
+        run, "chunk_id bigint, place_id bigint, ts timestamp, value double")
+    return (found.groupBy("place_id", "ts").agg(F.max(F.struct("chunk_id", "value")).alias("last"))
+            .select("place_id", "ts", "last.value"))
+
+
+def _holding(cells: np.ndarray, half: float, at: float) -> np.ndarray:
+    """Which cells of one axis hold a coordinate, at four decimals."""
+    at = np.round(at, 4)
+    return np.flatnonzero((np.round(cells - half, 4) <= at) & (at < np.round(cells + half, 4)))
+
+
 def area_mean(partials: DataFrame) -> DataFrame:
     """Hourly unweighted mean of valid cells over all chunks.
 
