@@ -13,8 +13,10 @@ from stratus.operators import observations as ob
 from stratus.schemas import FORECASTS, OBSERVATIONS, PARAMETERS, WIDE_OBSERVATIONS
 from stratus.session import job_dir, use_utc
 from stratus.sources import grid as gd
+from stratus.sources import grid_store as gs
 from stratus.sources import payloads as pl
 from stratus.sources import sinks
+from stratus.sources.stored import store
 from stratus.sources.tables import WEATHER_TABLES, Tables, read_table
 
 DATABASE = "weather"
@@ -69,6 +71,17 @@ def ingest_grid_chunks(spark: SparkSession, base_dir: str, box: gd.Box | None =
     return spark.read.parquet(path)
 
 
+def load_grid_store(spark: SparkSession, folder: str, box: gd.Box | None = None, variable: str = "precipitation") -> DataFrame:
+    """Load the daily rain of every cell from a folder of chunk files; bad chunks quarantined."""
+    use_utc(spark)
+    box = box or gd.Box()
+    days = store(gs.days_of_cells(gs.read_chunk_files(spark, folder, variable, box), box), "grid-days")
+    out = job_dir(spark, "load_grid_store", folder)
+    gd.bad_chunks(days).write.mode("errorifexists").parquet(sinks.new_version_path(f"{out}/quarantine"))
+    sinks.publish_table(spark, gs.daily_rain(days), f"{out}/table", f"{DATABASE}.daily_grid_rain")
+    return spark.table(f"{DATABASE}.daily_grid_rain")
+
+
 def spatial_mean(spark: SparkSession, base_dir: str, half_width: float = 0.75) -> DataFrame:
     """Hourly mean of gridded rain in a box around every site."""
     use_utc(spark)
