@@ -67,6 +67,7 @@ def ingest_grid_chunks(spark: SparkSession, base_dir: str, box: gd.Box | None =
         sinks.new_version_path(f"{out}/quarantine"))
     path = sinks.new_version_path(f"{out}/series")
     gd.area_mean(partials).write.parquet(path)
+    sinks.mark_current(spark, path)
     partials.unpersist()
     return spark.read.parquet(path)
 
@@ -158,7 +159,7 @@ def export_forecasts_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     fc = read_table(spark, base_dir, "forecast_hours")
     out = job_dir(spark, "export_forecasts_csv", base_dir)
-    path = sinks.export_csv(fc, sinks.new_version_path(out))
+    path = sinks.mark_current(spark, sinks.export_csv(fc, sinks.new_version_path(out)))
     return sinks.read_csv(spark, path, FORECASTS)
 
 

@@ -145,6 +145,25 @@ def stored_size(df: DataFrame) -> int | None:
     return int(total)
 
 
+def mark_current(spark: SparkSession, path: str) -> str:
+    """Name the version folder ``path`` in the file ``CURRENT`` beside it, in place of the one named before.
+
+    Called once a version is complete, so whoever follows the name, inside Spark or not,
+    finds a whole export.
+    """
+    folder, version = path.rsplit("/", 1)
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/CURRENT")
+    out = name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(name, True)
+    out.write(bytearray(version.encode()))
+    out.close()
+    return path
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The version folder that ``folder`` names as current."""
+    return f"{folder}/{spark.read.text(f'{folder}/CURRENT').first()[0]}"
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """CSV folder with one header line; null as an empty field, times in UTC ISO form."""
     (df.write.mode("errorifexists").option("header", True).option("nullValue", "")

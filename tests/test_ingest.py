@@ -10,7 +10,8 @@ import pandas as pd
 
 from stratus.plans import ingest
 from stratus.schemas import FORECASTS
-from stratus.sources import grid as gd
+from stratus.session import job_dir
+from stratus.sources import grid as gd, sinks
 from tests.conftest import data_dir
 
 CODES = [("PRECTOTCORR", "precipitation_mm"), ("T2M", "temperature_2m_c"),
@@ -139,3 +140,13 @@ def test_exports_and_loads_round_trip(spark):
     loaded = ingest.load_observations(spark, base)
     assert loaded.count() == obs.count()
     assert loaded.exceptAll(obs).count() == 0
+
+
+def test_the_current_export_is_found_by_name(spark):
+    folder = job_dir(spark, "export_forecasts_csv", data_dir("sf0.001"))
+    found = []
+    for _ in range(2):
+        rows = ingest.export_forecasts_csv(spark, data_dir("sf0.001"))
+        found.append(sinks.current_version(spark, folder))
+        assert all(found[-1] in f for f in rows.inputFiles())
+    assert found[0] != found[1]
