@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from stratus.functions.calendar import truncate_hour
 from stratus.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
 from stratus.functions.values import is_valid
-from stratus.operators.sizing import spread
+from stratus.operators.sizing import growing, spread
 from stratus.sources.stored import store
 from stratus.schemas import FORECAST_KEY
 
@@ -99,13 +99,9 @@ def request_stations(requests: DataFrame, stations: DataFrame,
     ``requests`` needs request_id, latitude, longitude; ``stations`` lat, lon.
     """
     cell = _cell_size_deg(radius_km)
-    # The station list grows with the data, so no broadcast is forced here:
-    # adaptive execution measures the shuffled station side at run time and
-    # turns the join into a broadcast only when it is below the threshold,
-    # keeping the sort-merge join on grid cells beyond it.
     st = _station_cells(stations.select("lat", "lon").distinct(), cell)
     rq = _request_cells(requests.select("request_id", "latitude", "longitude"), radius_km, cell)
-    pairs = rq.join(st, ["cell_lat", "cell_lon"])
+    pairs = growing(rq).join(st, ["cell_lat", "cell_lon"])
     dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
     return (pairs.withColumn("distance_km", dist)
             .filter(F.col("distance_km") <= radius_km)
@@ -128,21 +124,17 @@ def radius_join(requests: DataFrame, candidates: DataFrame,
     t0 = span.select("t0").scalar()
     t1 = span.select("t1").scalar()
     win = requests.select("request_id", "start_ts", "end_ts")
-    lo = truncate_hour(F.greatest(F.col("start_ts"), t0))
-    hi = truncate_hour(F.least(F.col("end_ts"), t1))
-    hours = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).otherwise(
-        F.array().cast("array<timestamp>"))
-    pair_hours = (pairs.join(win, "request_id")
-                  .withColumn("hour", F.explode(hours)))
+    pair_hours = (pairs.join(growing(win), "request_id")
+                  .withColumn("hour", F.explode(_request_hours(t0, t1))))
     cand = candidates.withColumn("hour", truncate_hour("forecast_timestamp"))
-    joined = pair_hours.join(cand, ["lat", "lon", "hour"])
+    joined = growing(pair_hours).join(cand, ["lat", "lon", "hour"])
     return (joined.filter(F.col("forecast_timestamp").between(F.col("start_ts"), F.col("end_ts")))
             .select("request_id", "lat", "lon", "parameter", "forecast_timestamp",
                     "forecast_value", "prediction_interval_lower", "prediction_interval_upper",
                     "standard_error", "distance_km"))
 
 
-def _request_hours(requests: DataFrame, t0, t1) -> F.Column:
+def _request_hours(t0, t1) -> F.Column:
     lo = truncate_hour(F.greatest(F.col("start_ts"), t0))
     hi = truncate_hour(F.least(F.col("end_ts"), t1))
     return F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).otherwise(
@@ -151,16 +143,15 @@ def _request_hours(requests: DataFrame, t0, t1) -> F.Column:
 
 def nearest_candidates(requests: DataFrame, candidates: DataFrame, radius_km: float = RADIUS_KM,
                        k: int = K_NEAREST, exact_km: float = EXACT_KM) -> DataFrame:
-    """The k nearest valid candidates per (request, parameter, hour), exactly, in two phases.
+    """The k nearest valid candidates per (request, parameter, hour), exactly.
 
-    Phase 1 joins each request only with its k nearest stations. A station
-    is *complete* in a (parameter, hour) cell when it holds every timestamp
-    that any station holds there. For a (request, hour) whose k near stations
-    are complete in every parameter present in that hour, those stations are
-    the answer. Every other (request, hour) of a request with more than k
-    stations in range is recomputed in phase 2 against all of them. Work
-    therefore grows with k rather than with the number of stations in range,
-    except where values are missing.
+    A station is *complete* in an hour when it holds every timestamp that any
+    station holds there, for each parameter present. Each request meets its k
+    nearest stations in all its hours, and the stations further away only in
+    the hours where one of these k is not complete. Work therefore grows with k
+    rather than with the number of stations in range, except where values are
+    missing. Rows are dealt by request once, with all parameters of a station
+    and hour in one row, and every later step on a request reuses that.
 
     Output: the rows of :func:`nearest_k`.
     """
@@ -168,45 +159,46 @@ def nearest_candidates(requests: DataFrame, candidates: DataFrame, radius_km: fl
     stations = candidates.select("lat", "lon").distinct()
     pairs = store(request_stations(requests, stations, radius_km), "near-locations")
     candidates = needed_forecasts(requests, candidates, pairs)
+    cand = candidates.withColumn("hour", truncate_hour("forecast_timestamp"))
+    gaps = _incomplete_hours(pairs.select("lat", "lon").distinct(), cand)
     by_request = Window.partitionBy("request_id")
     pairs = (pairs.withColumn("station_rank", F.row_number().over(
         by_request.orderBy(F.round("distance_km", 9), "lat", "lon")))
         .withColumn("n_in", F.count(F.lit(1)).over(by_request)))
+    further = (growing(pairs.filter((F.col("station_rank") <= k) & (F.col("n_in") > k)).select("request_id", "lat", "lon"))
+               .join(gaps, ["lat", "lon"]).groupBy("request_id")
+               .agg(F.array_distinct(F.flatten(F.collect_list("gap_hours"))).alias("gap_hours")))
     span = candidates.agg(F.min("forecast_timestamp").alias("t0"),
                           F.max("forecast_timestamp").alias("t1"))
-    t0, t1 = span.select("t0").scalar(), span.select("t1").scalar()
-    win = requests.select("request_id", "start_ts", "end_ts")
-    cand = candidates.withColumn("hour", truncate_hour("forecast_timestamp"))
-    in_range = F.col("forecast_timestamp").between(F.col("start_ts"), F.col("end_ts"))
-    cols = ["request_id", "lat", "lon", "parameter", "forecast_timestamp", "forecast_value",
-            "prediction_interval_lower", "prediction_interval_upper", "standard_error",
-            "distance_km"]
-
-    near = (pairs.filter(F.col("station_rank") <= k).join(win, "request_id")
-            .withColumn("hour", F.explode(_request_hours(win, t0, t1))))
-    phase1 = near.join(cand, ["lat", "lon", "hour"]).filter(in_range)
-
-    per_station = cand.groupBy("lat", "lon", "parameter", "hour").agg(
-        F.count(F.lit(1)).alias("n_station"))
-    per_cell = cand.groupBy("parameter", "hour").agg(
-        F.count_distinct("forecast_timestamp").alias("n_cell"))
-    complete = (per_station.join(per_cell, ["parameter", "hour"])
-                .filter(F.col("n_station") == F.col("n_cell"))
-                .groupBy("lat", "lon", "hour").agg(F.count(F.lit(1)).alias("n_complete")))
+    every = _request_hours(span.select("t0").scalar(), span.select("t1").scalar())
+    hours = F.when(F.col("station_rank") <= k, every).otherwise(F.array_intersect(every, "gap_hours"))
+    pair_hours = (pairs.join(growing(requests.select("request_id", "start_ts", "end_ts")), "request_id")
+                  .join(growing(further), "request_id", "left")
+                  .select("request_id", "lat", "lon", "distance_km", "start_ts", "end_ts", F.explode(hours).alias("hour")))
+    values = cand.groupBy("lat", "lon", "hour").agg(F.collect_list(F.struct(
+        "parameter", "forecast_timestamp", "forecast_value", "prediction_interval_lower",
+        "prediction_interval_upper", "standard_error")).alias("values"))
+    joined = (spread(growing(pair_hours).join(values, ["lat", "lon", "hour"]).drop("hour"), "request_id")
+              .select("request_id", "lat", "lon", "distance_km", "start_ts", "end_ts", F.inline("values"))
+              .filter(F.col("forecast_timestamp").between(F.col("start_ts"), F.col("end_ts")))
+              .drop("start_ts", "end_ts"))
+    return nearest_k(joined, k, exact_km)
+
+
+def _incomplete_hours(stations: DataFrame, cand: DataFrame) -> DataFrame:
+    """``gap_hours`` per station: hours in which it lacks a value that another station has."""
+    per_cell = cand.groupBy("parameter", "hour").agg(F.count_distinct("forecast_timestamp").alias("n_cell"))
     needed = per_cell.groupBy("hour").agg(F.count(F.lit(1)).alias("n_params"))
-    suspect = (near.filter(F.col("n_in") > k)
-               .join(complete, ["lat", "lon", "hour"], "left")
-               .groupBy("request_id", "hour")
-               .agg(F.sum(F.coalesce("n_complete", F.lit(0))).alias("n_complete"))
-               .join(needed, "hour", "left")
-               .filter(F.col("n_complete") < F.lit(k) * F.coalesce("n_params", F.lit(0)))
-               .select("request_id", "hour"))
-    phase2 = (suspect.join(pairs.select("request_id", "lat", "lon", "distance_km"), "request_id")
-              .join(cand, ["lat", "lon", "hour"])
-              .join(win, "request_id").filter(in_range))
-    final = (phase1.join(suspect, ["request_id", "hour"], "left_anti").select(*cols)
-             .unionByName(phase2.select(*cols)))
-    return nearest_k(final, k, exact_km)
+    complete = (cand.groupBy("lat", "lon", "parameter", "hour").agg(F.count(F.lit(1)).alias("n_station"))
+                .join(per_cell, ["parameter", "hour"]).filter(F.col("n_station") == F.col("n_cell"))
+                .groupBy("lat", "lon", "hour").agg(F.count(F.lit(1)).alias("n_complete"))
+                .join(needed, "hour").filter(F.col("n_complete") == F.col("n_params"))
+                .groupBy("lat", "lon").agg(F.collect_list("hour").alias("complete")))
+    present = needed.select(F.collect_list("hour")).scalar()
+    none = F.array().cast("array<timestamp>")
+    return (stations.join(complete, ["lat", "lon"], "left")
+            .select("lat", "lon", F.array_except(present, F.coalesce("complete", none)).alias("gap_hours"))
+            .filter(F.size("gap_hours") > 0))
 
 
 def nearest_k(joined: DataFrame, k: int = K_NEAREST, exact_km: float = EXACT_KM) -> DataFrame:
@@ -217,10 +209,6 @@ def nearest_k(joined: DataFrame, k: int = K_NEAREST, exact_km: float = EXACT_KM)
     """
     group = ["request_id", "parameter", "forecast_timestamp"]
     w = Window.partitionBy(*group).orderBy(F.round("distance_km", 9), "lat", "lon")
-    # Partition once by (request, hour): the ranking window, the IDW aggregate
-    # and the hazard rating (which reads all parameters of an hour) then reuse
-    # this layout without further shuffles.
-    joined = joined.repartition("request_id", "forecast_timestamp")
     top = joined.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     first = F.min(F.when(F.col("rank") == 1, F.col("distance_km"))).over(Window.partitionBy(*group))
     return top.withColumn("is_exact", first < exact_km).withColumn("rank", F.col("rank").cast("int"))
@@ -273,13 +261,18 @@ def interpolation_quality(interpolated: DataFrame, requests: DataFrame) -> DataF
     Left join from the requests, so a request with no forecast in range is kept
     with ``success`` false.
     """
-    q = interpolated.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("record_count"),
-        F.min("min_distance_km").alias("nearest_raw"),
-        F.max("max_distance_km").alias("furthest_raw"),
-        F.bool_or(F.col("method") != "exact_match").alias("interpolation_used"))
-    out = requests.select("request_id").join(q, "request_id", "left")
-    return out.select(
+    q = interpolated.groupBy("request_id").agg(*_distance_totals(F.count(F.lit(1))))
+    return _with_quality(requests.select("request_id").join(growing(q), "request_id", "left"))
+
+
+def _distance_totals(count: F.Column) -> list[F.Column]:
+    return [count.alias("record_count"), F.min("min_distance_km").alias("nearest_raw"),
+            F.max("max_distance_km").alias("furthest_raw"),
+            F.bool_or(F.col("method") != "exact_match").alias("interpolation_used")]
+
+
+def _with_quality(totals: DataFrame, *more: str) -> DataFrame:
+    return totals.select(
         "request_id",
         (F.coalesce(F.col("record_count"), F.lit(0)) > 0).alias("success"),
         F.coalesce(F.col("record_count"), F.lit(0)).cast("bigint").alias("record_count"),
@@ -287,11 +280,15 @@ def interpolation_quality(interpolated: DataFrame, requests: DataFrame) -> DataF
         F.round("furthest_raw", 2).alias("furthest_km"),
         "interpolation_used",
         confidence_band("nearest_raw").alias("confidence"),
-        "nearest_raw", "furthest_raw")
+        "nearest_raw", "furthest_raw", *more)
 
 
 def interpolation_notes(quality: DataFrame) -> DataFrame:
     """Distance warnings and the message for each request's confidence band."""
+    return quality.select("request_id", *_notes())
+
+
+def _notes() -> list[F.Column]:
     near, far = F.col("nearest_raw"), F.col("furthest_raw")
     warnings = F.array_compact(F.array(
         F.when(near > 500, F.lit("extreme_distance")).when(near > 300, F.lit("large_distance")),
@@ -299,25 +296,29 @@ def interpolation_notes(quality: DataFrame) -> DataFrame:
     ))
     note = F.when(F.col("success") & ~F.col("interpolation_used"), F.lit("exact")).otherwise(
         F.col("confidence"))
-    return quality.select("request_id", warnings.alias("warnings"), note.alias("note"))
+    return [warnings.alias("warnings"), note.alias("note")]
 
 
 def request_stats(interpolated: DataFrame) -> DataFrame:
     """Min, max and mean (2 decimals) of the interpolated values per request and parameter."""
+    return interpolated.groupBy("request_id", "parameter").agg(*_statistics())
+
+
+def _statistics() -> list[F.Column]:
     v = F.col("forecast_value")
-    return interpolated.groupBy("request_id", "parameter").agg(
-        F.round(F.min(v), 2).alias("min_value"),
-        F.round(F.max(v), 2).alias("max_value"),
-        F.round(F.avg(v), 2).alias("mean_value"),
-        F.count(v).alias("value_count"))
+    return [F.round(F.min(v), 2).alias("min_value"), F.round(F.max(v), 2).alias("max_value"),
+            F.round(F.avg(v), 2).alias("mean_value"), F.count(v).alias("value_count")]
 
 
 def series_by_parameter(interpolated: DataFrame) -> DataFrame:
     """Chart data: the time-ordered interpolated series per request and parameter."""
+    return interpolated.groupBy("request_id", "parameter").agg(_points())
+
+
+def _points() -> F.Column:
     point = F.struct(F.col("forecast_timestamp").alias("timestamp"),
                      F.col("forecast_value").alias("value"), "lower", "upper", "standard_error")
-    return interpolated.groupBy("request_id", "parameter").agg(
-        F.sort_array(F.collect_list(point)).alias("points"))
+    return F.sort_array(F.collect_list(point)).alias("points")
 
 
 def rain_presence(interpolated: DataFrame) -> DataFrame:
@@ -330,17 +331,18 @@ def rain_presence(interpolated: DataFrame) -> DataFrame:
 
 
 def point_answers(requests: DataFrame, interpolated: DataFrame) -> DataFrame:
-    """The full answer per request: quality, notes, statistics and chart series."""
-    quality = interpolation_quality(interpolated, requests)
-    notes = interpolation_notes(quality)
-    stats = (request_stats(interpolated)
-             .groupBy("request_id")
-             .agg(F.map_from_entries(F.collect_list(F.struct(
-                 "parameter", F.struct("min_value", "max_value", "mean_value", "value_count"))))
-                  .alias("statistics")))
-    series = (series_by_parameter(interpolated).groupBy("request_id")
-              .agg(F.map_from_entries(F.collect_list(F.struct("parameter", "points")))
-                   .alias("series")))
-    return (quality.join(notes, "request_id", "left")
-            .join(stats, "request_id", "left")
-            .join(series, "request_id", "left"))
+    """The full answer per request: quality, notes, statistics and chart series.
+
+    All of it comes from one pass over the interpolated hours: first per
+    request and parameter, then per request.
+    """
+    per = interpolated.groupBy("request_id", "parameter").agg(
+        F.count(F.lit(1)).alias("hours"), F.min("min_distance_km").alias("min_distance_km"),
+        F.max("max_distance_km").alias("max_distance_km"), F.max("method").alias("method"), *_statistics(), _points())
+    found = per.groupBy("request_id").agg(
+        *_distance_totals(F.sum("hours")),
+        F.map_from_entries(F.collect_list(F.struct(
+            "parameter", F.struct("min_value", "max_value", "mean_value", "value_count")))).alias("statistics"),
+        F.map_from_entries(F.collect_list(F.struct("parameter", "points"))).alias("series"))
+    answers = _with_quality(requests.select("request_id").join(growing(found), "request_id", "left"), "statistics", "series")
+    return answers.select(*[c for c in answers.columns if c not in ("statistics", "series")], *_notes(), "statistics", "series")

@@ -92,3 +92,11 @@ def test_invalid_nearest_value_is_replaced_for_that_hour_only(spark):
     assert lats[0] == [7.0, 7.1, 7.2]
     assert lats[1] == [7.1, 7.2, 7.3]
     assert lats[2] == [7.0, 7.1, 7.2]
+
+
+def test_requests_are_not_broadcast(spark):
+    places = spark.range(20).select(F.col("id").alias("request_id"), F.col("id").cast("double").alias("latitude"),
+                                    F.lit(0.0).alias("longitude"))
+    stations = spark.range(20).select(F.col("id").cast("double").alias("lat"), F.lit(0.0).alias("lon"))
+    plan = sp.request_stations(places, stations)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
