@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from stratus.operators import arima
 from stratus.operators import forecasting as fc
+from stratus.operators.observations import training_series
 from stratus.plans import forecast
+from stratus.schemas import MEASURE_COLUMNS
 from tests.conftest import data_dir
 
 
@@ -72,3 +75,12 @@ def test_holdout_backtest_passes(spark):
     assert len(out) == 6
     assert out.coverage.between(0.80, 0.97).all(), out
     assert (out.mae <= 1.1 * out.naive_mae).all(), out
+
+
+def test_long_rows_are_not_shuffled_to_become_regular(spark):
+    hours = spark.range(30).select(
+        F.lit(1).cast("long").alias("site_id"), F.lit("a").alias("location_name"), F.lit(1.0).alias("lat"), F.lit(2.0).alias("lon"),
+        F.timestamp_seconds(F.col("id") * 3600 + 1700000000).alias("ts"), *[F.lit(1.0).alias(c) for c in MEASURE_COLUMNS],
+        F.current_timestamp().alias("fetched_at"))
+    plan = fc.regularize_series(training_series(hours))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # latest fetch per hour, then wide rows by place
