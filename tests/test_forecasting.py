@@ -84,3 +84,11 @@ def test_long_rows_are_not_shuffled_to_become_regular(spark):
         F.current_timestamp().alias("fetched_at"))
     plan = fc.regularize_series(training_series(hours))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # latest fetch per hour, then wide rows by place
+
+
+def test_sums_follow_the_order_of_the_windows(spark):
+    regular = spark.range(100).select(F.lit(1.0).alias("lat"), F.lit(2.0).alias("lon"), F.lit("wind").alias("parameter"),
+                                      F.col("id").alias("hour"), F.rand(1).alias("value"), F.lit(False).alias("filled"))
+    sums = fc.series_sums(regular, fc.seasonal_curves(regular))
+    # Such an aggregate stores and sorts all rows again once a task has many series.
+    assert "ObjectHashAggregate" not in sums._jdf.queryExecution().executedPlan().toString()
