@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stratus.operators import arima
 from stratus.operators import forecasting as fc
-from stratus.operators.observations import training_series
+from stratus.operators import sizing
+from stratus.operators.observations import extreme_weather_odds, training_series
 from stratus.plans import forecast
 from stratus.schemas import MEASURE_COLUMNS
 from tests.conftest import data_dir
@@ -92,3 +93,18 @@ def test_sums_follow_the_order_of_the_windows(spark):
     sums = fc.series_sums(regular, fc.seasonal_curves(regular))
     # Such an aggregate stores and sorts all rows again once a task has many series.
     assert "ObjectHashAggregate" not in sums._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_grow_with_the_rows(spark, monkeypatch):
+    obs = spark.read.parquet(f"{data_dir('sf0.001')}/weather_obs.parquet")
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", obs.count() // 4)
+    assert training_series(obs).rdd.getNumPartitions() >= 24
+
+
+def test_series_stay_where_they_were_dealt(spark):
+    series = training_series(spark.read.parquet(f"{data_dir('sf0.001')}/weather_obs.parquet"))
+
+    def hashed(frame):
+        return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert hashed(extreme_weather_odds(series)) == hashed(series)
