@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from stratus.operators.sizing import spread
 from stratus.sources.grid import Box, _decode, _selection, prune_chunks
 
 # Task code of this module travels with the job, so executors need no copy of the package installed.
@@ -73,7 +74,7 @@ def daily_rain(days: DataFrame) -> DataFrame:
     """
     cell = ["lat", "lon", "rain_date"]
     known = F.when(F.col("value").isNotNull() & ~F.isnan("value"), F.struct("chunk_id", F.col("value").cast("double").alias("value")))
-    hours = (days.where("reason IS NULL").repartition(*cell)
+    hours = (spread(days.where("reason IS NULL"), *cell, rows=days.count() * 24)
              .select(*cell, "chunk_id", "first_hour", F.posexplode("hours").alias("place", "value"))
              .groupBy(*cell, (F.col("first_hour") + F.col("place")).alias("hour")).agg(F.max(known).alias("last")))
     return hours.groupBy(*cell).agg(F.sum("last.value").alias("rain_mm"), F.count("last.value").alias("valid_hours"),
