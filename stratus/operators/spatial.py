@@ -24,7 +24,7 @@ from stratus.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
 from stratus.functions.values import is_valid
 from stratus.operators.sizing import growing, spread
 from stratus.sources.stored import store
-from stratus.schemas import FORECAST_KEY
+from stratus.schemas import FORECAST_KEY, PARAMETERS
 
 RADIUS_KM = 300.0
 K_NEAREST = 3
@@ -171,6 +171,7 @@ def nearest_candidates(requests: DataFrame, candidates: DataFrame, radius_km: fl
     span = candidates.agg(F.min("forecast_timestamp").alias("t0"),
                           F.max("forecast_timestamp").alias("t1"))
     every = _request_hours(span.select("t0").scalar(), span.select("t1").scalar())
+    n_hours = requests.agg(F.sum(F.size(every))).first()[0] or 0
     hours = F.when(F.col("station_rank") <= k, every).otherwise(F.array_intersect(every, "gap_hours"))
     pair_hours = (pairs.join(growing(requests.select("request_id", "start_ts", "end_ts")), "request_id")
                   .join(growing(further), "request_id", "left")
@@ -178,7 +179,8 @@ def nearest_candidates(requests: DataFrame, candidates: DataFrame, radius_km: fl
     values = cand.groupBy("lat", "lon", "hour").agg(F.collect_list(F.struct(
         "parameter", "forecast_timestamp", "forecast_value", "prediction_interval_lower",
         "prediction_interval_upper", "standard_error")).alias("values"))
-    joined = (spread(growing(pair_hours).join(values, ["lat", "lon", "hour"]).drop("hour"), "request_id")
+    joined = (spread(growing(pair_hours).join(values, ["lat", "lon", "hour"]).drop("hour"), "request_id",
+                     rows=n_hours * k * len(PARAMETERS))
               .select("request_id", "lat", "lon", "distance_km", "start_ts", "end_ts", F.inline("values"))
               .filter(F.col("forecast_timestamp").between(F.col("start_ts"), F.col("end_ts")))
               .drop("start_ts", "end_ts"))
