@@ -95,16 +95,24 @@ def test_sums_follow_the_order_of_the_windows(spark):
     assert "ObjectHashAggregate" not in sums._jdf.queryExecution().executedPlan().toString()
 
 
+def _observations(spark):
+    """Made-up hourly observations of two places."""
+    return spark.range(200).selectExpr(
+        "id % 2 AS site_id", "'made up' AS location_name", "double(id % 2) AS lat", "1D AS lon",
+        "timestamp_seconds(1735689600 + 3600 * (id DIV 2)) AS ts", *[f"double(id % 7) AS {c}" for c in MEASURE_COLUMNS],
+        "timestamp_seconds(1767225600) AS fetched_at")
+
+
 def test_tasks_grow_with_the_rows(spark, monkeypatch):
-    obs = spark.read.parquet(f"{data_dir('sf0.001')}/weather_obs.parquet")
-    monkeypatch.setattr(sizing, "ROWS_PER_TASK", obs.count() // 4)
-    assert training_series(obs).rdd.getNumPartitions() >= 24
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    assert training_series(_observations(spark)).rdd.getNumPartitions() == 24
 
 
 def test_series_stay_where_they_were_dealt(spark):
-    series = training_series(spark.read.parquet(f"{data_dir('sf0.001')}/weather_obs.parquet"))
+    series = training_series(_observations(spark))
 
     def hashed(frame):
-        return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(lat")
 
-    assert hashed(extreme_weather_odds(series)) == hashed(series)
+    assert hashed(fc.ar1_residual_forecast(fc.regularize_series(series))) == 2  # to add the 24 means of each series
+    assert hashed(extreme_weather_odds(series)) == 0
