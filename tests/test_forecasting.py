@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stratus.operators import arima
 from stratus.operators import forecasting as fc
 from stratus.operators import sizing
-from stratus.operators.observations import current_observations, extreme_weather_odds, training_series
+from stratus.operators.observations import current_observations, extreme_weather_odds, merge_landed, training_series
 from stratus.plans import forecast
 from stratus.schemas import MEASURE_COLUMNS
 from tests.conftest import data_dir
@@ -111,10 +111,10 @@ def test_tasks_grow_with_the_rows(spark, monkeypatch):
 def test_observations_are_dealt_before_they_are_sorted(spark, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
     obs = _observations(spark)
-    latest = current_observations(obs)
-    plan = latest._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Sort ")  # read from the bottom up
-    assert latest.rdd.getNumPartitions() == -(-obs.count() // 10)
+    for latest in (current_observations(obs), merge_landed(obs, obs)):
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Sort ")  # read from the bottom up
+        assert latest.rdd.getNumPartitions() == -(-obs.count() // 10)
 
 
 def test_series_stay_where_they_were_dealt(spark):
