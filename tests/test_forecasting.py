@@ -125,3 +125,22 @@ def test_series_stay_where_they_were_dealt(spark):
 
     assert hashed(fc.ar1_residual_forecast(fc.regularize_series(series))) == 2  # to add the 24 means of each series
     assert hashed(extreme_weather_odds(series)) == 0
+
+
+def test_series_are_summed_up_without_windows(spark):
+    """Sums of each series against plain loops; sorting every hour with all its lags takes most of a fit's time."""
+    hours = spark.range(300).select((F.col("id") % 2).cast("double").alias("lat"), F.lit(2.0).alias("lon"), F.lit("wind").alias("parameter"),
+                                    F.floor(F.col("id") / 2).alias("hour"), F.rand(1).alias("value"), (F.col("id") % 7 == 3).alias("filled"))
+    hours = hours.localCheckpoint()
+    curves = fc.seasonal_curves(hours)
+    sums = fc.series_sums(hours, curves)
+    assert "Window" not in sums._jdf.queryExecution().executedPlan().toString()
+    found = {r.lat: r for r in sums.collect()}
+    for lat, own in hours.toPandas().groupby("lat"):
+        own, got = own.sort_values("hour"), found[lat]
+        left = own.value - (np.reshape(got.curves, (24, -1))[own.hour % 24] * arima.curve_terms(own.hour)).sum(axis=1)
+        d = (left - left.groupby(own.hour % 24).transform("median")).tolist()
+        assert np.allclose(got.products, [sum(a * b for a, b in zip(d[k:], d)) for k in range(arima.LAGS + 1)])
+        assert np.allclose(got.last_values, d[::-1][:arima.LAGS + 1])
+        assert np.isclose(got.cumulated, sum((i + 1) * sum(d[:i + 1]) for i in range(len(d))))
+        assert got.n_hours == (~own.filled).sum() and np.isclose(got.mean, own.value[~own.filled].mean())
