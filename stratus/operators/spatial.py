@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from stratus.functions.calendar import truncate_hour
 from stratus.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
 from stratus.functions.values import is_valid
-from stratus.operators.sizing import growing, spread
+from stratus.operators.sizing import ROWS_PER_TASK, growing, spread
 from stratus.sources.stored import store
 from stratus.schemas import FORECAST_KEY, PARAMETERS
 
@@ -150,8 +150,9 @@ def nearest_candidates(requests: DataFrame, candidates: DataFrame, radius_km: fl
     nearest stations in all its hours, and the stations further away only in
     the hours where one of these k is not complete. Work therefore grows with k
     rather than with the number of stations in range, except where values are
-    missing. Rows are dealt by request once, with all parameters of a station
-    and hour in one row, and every later step on a request reuses that.
+    missing. Requests of one neighbourhood are dealt together, so a station's
+    values go there once and not once per request; a ``share`` of them is small
+    enough for a task, and later steps on a request reuse that.
 
     Output: the rows of :func:`nearest_k`.
     """
@@ -171,22 +172,47 @@ def nearest_candidates(requests: DataFrame, candidates: DataFrame, radius_km: fl
     span = candidates.agg(F.min("forecast_timestamp").alias("t0"),
                           F.max("forecast_timestamp").alias("t1"))
     every = _request_hours(span.select("t0").scalar(), span.select("t1").scalar())
-    n_hours = requests.agg(F.sum(F.size(every))).first()[0] or 0
+    asked, n_rows = _shares(requests, F.size(every), k * len(PARAMETERS), _cell_size_deg(radius_km))
     hours = F.when(F.col("station_rank") <= k, every).otherwise(F.array_intersect(every, "gap_hours"))
-    pair_hours = (pairs.join(growing(requests.select("request_id", "start_ts", "end_ts")), "request_id")
-                  .join(growing(further), "request_id", "left")
-                  .select("request_id", "lat", "lon", "distance_km", "start_ts", "end_ts", F.explode(hours).alias("hour")))
+    located = store(pairs.join(growing(asked), "request_id").join(growing(further), "request_id", "left")
+                    .where((F.col("station_rank") <= k) | F.col("gap_hours").isNotNull())
+                    .select("share", "request_id", "lat", "lon", "distance_km", "start_ts", "end_ts", "station_rank", "gap_hours"),
+                    "located-requests")
     values = cand.groupBy("lat", "lon", "hour").agg(F.collect_list(F.struct(
         "parameter", "forecast_timestamp", "forecast_value", "prediction_interval_lower",
         "prediction_interval_upper", "standard_error")).alias("values"))
-    joined = (spread(growing(pair_hours).join(values, ["lat", "lon", "hour"]).drop("hour"), "request_id",
-                     rows=n_hours * k * len(PARAMETERS))
-              .select("request_id", "lat", "lon", "distance_km", "start_ts", "end_ts", F.inline("values"))
+    place = ["share", "lat", "lon", "hour"]
+    needed = spread(located, "share").select("share", "lat", "lon", F.explode(hours).alias("hour")).distinct()
+    sent = growing(needed).join(values, ["lat", "lon", "hour"]).select("share", "lat", "lon", F.array("hour").alias("hours"), "values")
+    # A join would deal both sides anew by all its keys, so requests find their values by a window.
+    rows = spread(located.withColumn("hours", hours).drop("station_rank", "gap_hours").unionByName(sent, allowMissingColumns=True),
+                  "share", rows=n_rows).withColumn("hour", F.explode("hours")).drop("hours")
+    joined = (rows.withColumn("values", F.first("values", ignorenulls=True).over(Window.partitionBy(*place)))
+              .where(F.col("distance_km").isNotNull())
+              .select("share", "request_id", "lat", "lon", "distance_km", "start_ts", "end_ts", F.inline("values"))
               .filter(F.col("forecast_timestamp").between(F.col("start_ts"), F.col("end_ts")))
               .drop("start_ts", "end_ts"))
     return nearest_k(joined, k, exact_km)
 
 
+def _shares(requests: DataFrame, n_hours: F.Column, rows_per_hour: int, cell: float) -> tuple[DataFrame, int]:
+    """The requests' times with the ``share`` that each is dealt by, and the rows of all.
+
+    A share has requests of one cell of ``cell`` degrees, a part of them where they are many.
+    """
+    at = requests.withColumns({"cell_lat": F.floor(F.col("latitude") / cell), "cell_lon": F.floor(F.col("longitude") / cell)})
+    cells = store(at.groupBy("cell_lat", "cell_lon").agg((F.sum(n_hours) * rows_per_hour).alias("cell_rows")), "request-cells")
+    part = F.pmod(F.xxhash64("request_id"), F.greatest(F.ceil(F.col("cell_rows") * 2 / ROWS_PER_TASK), F.lit(1)))
+    asked = at.join(F.broadcast(cells), ["cell_lat", "cell_lon"])  # a globe has only so many cells
+    return (asked.select("request_id", "start_ts", "end_ts", F.xxhash64("cell_lat", "cell_lon", part).alias("share")),
+            cells.agg(F.sum("cell_rows")).first()[0] or 0)
+
+
+def _by_hour(rows: DataFrame) -> list[str]:
+    """The key of a request's parameter and hour, led by the share that rows are dealt by, if any."""
+    return [*[c for c in rows.columns if c == "share"], "request_id", "parameter", "forecast_timestamp"]
+
+
 def _incomplete_hours(stations: DataFrame, cand: DataFrame) -> DataFrame:
     """``gap_hours`` per station: hours in which it lacks a value that another station has."""
     per_cell = cand.groupBy("parameter", "hour").agg(F.count_distinct("forecast_timestamp").alias("n_cell"))
@@ -209,7 +235,7 @@ def nearest_k(joined: DataFrame, k: int = K_NEAREST, exact_km: float = EXACT_KM)
     Distances are rounded to 1e-9 km for ranking only, so equal distances that
     differ in their last bits still fall back to the lat/lon tie-break.
     """
-    group = ["request_id", "parameter", "forecast_timestamp"]
+    group = _by_hour(joined)
     w = Window.partitionBy(*group).orderBy(F.round("distance_km", 9), "lat", "lon")
     top = joined.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     first = F.min(F.when(F.col("rank") == 1, F.col("distance_km"))).over(Window.partitionBy(*group))
@@ -225,7 +251,6 @@ def interpolate(nearest: DataFrame, power: int = IDW_POWER) -> DataFrame:
     (Shepard 1968). Non-exact groups have every distance >= the exact limit,
     so the weights never divide by zero.
     """
-    group = ["request_id", "parameter", "forecast_timestamp"]
     d = F.col("distance_km")
     w = F.when(d > 0, F.lit(1.0) / F.pow(d, F.lit(float(power))))
     fields = {"forecast_value": "forecast_value", "lower": "prediction_interval_lower",
@@ -239,13 +264,13 @@ def interpolate(nearest: DataFrame, power: int = IDW_POWER) -> DataFrame:
         x = F.col(c)
         aggs.append(F.sum(F.when(x.isNotNull(), w * x)).alias(f"_num_{name}"))
         aggs.append(F.sum(F.when(x.isNotNull(), w)).alias(f"_den_{name}"))
-    g = nearest.groupBy(*group).agg(*aggs)
+    g = nearest.groupBy(*_by_hour(nearest)).agg(*aggs)
     copy = F.col("is_exact") | (F.col("n_points") == 1)
     method = (F.when(F.col("is_exact"), F.lit("exact_match"))
               .when(F.col("n_points") == 1, F.lit("nearest_point")).otherwise(F.lit("idw")))
     out = {name: F.when(copy, F.col(f"first.{name}")).otherwise(
         F.try_divide(F.col(f"_num_{name}"), F.col(f"_den_{name}"))) for name in fields}
-    return g.select(*group, *[out[n].alias(n) for n in fields],
+    return g.select("request_id", "parameter", "forecast_timestamp", *[out[n].alias(n) for n in fields],
                     method.alias("method"), F.col("n_points").cast("int"), "distances_km",
                     "min_distance_km", "max_distance_km")
 

@@ -100,3 +100,22 @@ def test_requests_are_not_broadcast(spark):
     stations = spark.range(20).select(F.col("id").cast("double").alias("lat"), F.lit(0.0).alias("lon"))
     plan = sp.request_stations(places, stations)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
+
+
+def test_requests_of_a_neighbourhood_share_the_values_of_its_stations(spark, monkeypatch):
+    """Made-up requests in one place: a station's values are dealt once per share, also where a place has several."""
+    requests = spark.range(40).selectExpr("id AS request_id", "0.1D * (id % 7) AS latitude", "0.2D AS longitude",
+                                          "timestamp_seconds(3600 * (id % 3)) AS start_ts", "timestamp_seconds(18000) AS end_ts")
+    candidates = spark.range(48).selectExpr(
+        "double(id DIV 12) / 3 AS lat", "0D AS lon", "if(id % 2 = 0, 'wind', 'humidity') AS parameter",
+        "timestamp_seconds(3600 * (id % 12 DIV 2)) AS forecast_timestamp", "double(id) AS forecast_value",
+        "0D AS prediction_interval_lower", "1D AS prediction_interval_upper", "1D AS standard_error")
+    want = sorted(map(tuple, sp.nearest_k(sp.radius_join(requests, candidates)).select(
+        "request_id", "parameter", "forecast_timestamp", "rank", "lat", "forecast_value").collect()))
+    for rows_per_task in (sp.ROWS_PER_TASK, 100):
+        monkeypatch.setattr(sp, "ROWS_PER_TASK", rows_per_task)
+        near = sp.nearest_candidates(requests, candidates)
+        plan = near._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan[:plan.index("hashpartitioning(share")]  # read from the top down
+        assert want == sorted(map(tuple, near.select(
+            "request_id", "parameter", "forecast_timestamp", "rank", "lat", "forecast_value").collect()))
