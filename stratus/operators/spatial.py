@@ -368,8 +368,8 @@ def point_answers(requests: DataFrame, interpolated: DataFrame) -> DataFrame:
         F.max("max_distance_km").alias("max_distance_km"), F.max("method").alias("method"), *_statistics(), _points())
     found = per.groupBy("request_id").agg(
         *_distance_totals(F.sum("hours")),
-        F.map_from_entries(F.collect_list(F.struct(
-            "parameter", F.struct("min_value", "max_value", "mean_value", "value_count")))).alias("statistics"),
-        F.map_from_entries(F.collect_list(F.struct("parameter", "points"))).alias("series"))
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct(
+            "parameter", F.struct("min_value", "max_value", "mean_value", "value_count"))))).alias("statistics"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("parameter", "points")))).alias("series"))
     answers = _with_quality(requests.select("request_id").join(growing(found), "request_id", "left"), "statistics", "series")
     return answers.select(*[c for c in answers.columns if c not in ("statistics", "series")], *_notes(), "statistics", "series")
