@@ -14,6 +14,7 @@ from stratus.operators import arima
 from stratus.operators import forecasting as fc
 from stratus.operators import regression as rg
 from stratus.plans import forecast, registers
+from stratus.schemas import MEASURE_COLUMNS
 from stratus.session import source_tag
 from stratus.sources.stored import new_folder
 from tests.conftest import data_dir
@@ -85,6 +86,24 @@ def test_jobs_share_stored_models(spark, fits, monkeypatch):
     assert len(predicted) == 6 * frame and np.isfinite(predicted.forecast_value).all()
 
 
+def test_places_are_trained_on_in_bands(spark):
+    """However many places there are, a forest's rows are bounded, and every value counts in them."""
+    hours = spark.range(3).select((F.lit(START) + F.make_dt_interval(hours=F.col("id"))).alias("ts"))
+    places = spark.range(50 * 50).select((F.col("id") % 50 - 20.0).alias("lat"), F.floor(F.col("id") / 50).cast("double").alias("lon"))
+    rows = rg.feature_rows(places.crossJoin(hours).select(
+        "lat", "lon", "ts", *[F.when((F.col("lat") != 7) | F.lit(c != "temperature_2m_c"), F.col("lat")).alias(c)
+                              for c in MEASURE_COLUMNS]))
+    _, banded = rg.banded_hours(rows)
+    assert banded.count() <= 3 * rg.BANDS ** 2 < rows.count() * 0.5
+    got = banded.agg(F.sum("n_temperature_2m_c"), F.sum("n_precipitation_mm"),
+                     F.sum(F.col("precipitation_mm") * F.col("n_precipitation_mm"))).first()
+    assert got[:2] == (3 * 49 * 50, 3 * 50 * 50) and got[2] == pytest.approx(3 * 50 * sum(range(-20, 30)))
+    model = rg.fit_regressors(rows, ["temperature"])["temperature"]
+    south, north = (r["prediction"] for r in model.transform(
+        rows.limit(1).drop("lat").crossJoin(spark.createDataFrame([(-80.0,), (80.0,)], "lat double"))).orderBy("lat").collect())
+    assert south < -10 and north > 20
+
+
 def test_model_follows_from_sums(spark):
     """A long autoregressive series with a daily and an annual cycle: its parts are found again."""
     r = np.random.default_rng(5)
